@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from trendlake.operators import keywords
+from trendlake.operators.bronze import arrival_lag, classify_lines, dedupe_posts, partition_profile, status_counts
+from trendlake.operators.glued import recover_glued
+from trendlake.operators.replay import replay_gold, watermark_drops
 from trendlake.operators.refine import hashtag_lists, parse_post_fields as parse_fields, project_silver
 from trendlake.operators.trends import tag_occurrences, windowed_tag_counts
 from trendlake.schemas import BRONZE_LANDED
-from trendlake.sources.lake import overwrite_silver_dates, read_silver
+from trendlake.sources.compaction import compact_bronze_date as compact_date
+from trendlake.sources.lake import land_bronze, overwrite_silver_dates, read_bronze, read_silver
 from trendlake.sources.tables import read_table
 from trendlake.workspace import new_run_folder
 
@@ -45,3 +50,82 @@ def backfill_silver_dates(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{new_run_folder(spark, 'backfill_silver')}/silver_backfill"
     overwrite_silver_dates(silver, root)
     return read_silver(spark, root)
+
+
+def validate_bronze_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify every line, quarantine the bad ones, and count lines per date and status.
+
+    Bad lines are written with their status to a quarantine table partitioned by
+    landing date; only ``ok`` lines go on to refining.
+    """
+    classified = classify_lines(bronze_table(spark, folder))
+    quarantine = f"{new_run_folder(spark, 'validate_bronze')}/quarantine"
+    write_quarantine(classified, quarantine)
+    return status_counts(classified)
+
+
+def write_quarantine(classified: DataFrame, root: str) -> None:
+    """Append the non-``ok`` lines with their status, partitioned by landing date."""
+    bad = classified.where(F.col("status") != F.lit("ok")).select("value", "ingest_date", "batch_key", "status")
+    bad.hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(root)
+
+
+def ok_lines(classified: DataFrame) -> DataFrame:
+    """The lines fit for refining."""
+    return classified.where(F.col("status") == F.lit("ok")).drop("status")
+
+
+def dedupe_bronze_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the earliest landed copy of each post id and store them as a bronze lake."""
+    kept = dedupe_posts(bronze_table(spark, folder))
+    land_bronze(kept, f"{new_run_folder(spark, 'dedupe_bronze')}/bronze")
+    return kept
+
+
+def arrival_lag_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return arrival_lag(bronze_table(spark, folder))
+
+
+def bronze_partition_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return partition_profile(bronze_table(spark, folder))
+
+
+def recover_glued_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return recover_glued(bronze_table(spark, folder).select("value"))
+
+
+COMPACTION_DATE = "2026-05-05"
+
+
+def compact_bronze_date(spark: SparkSession, folder: str, date: str = COMPACTION_DATE) -> DataFrame:
+    """Land bronze as a lake, compact one landing date, and read that date back."""
+    root = f"{new_run_folder(spark, 'compact_bronze')}/bronze"
+    land_bronze(bronze_table(spark, folder), root)
+    compact_date(spark, root, date)
+    return read_bronze(spark, root).where(F.col("ingest_date") == F.lit(date).cast("date"))
+
+
+def track_lists_table(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "track_lists")
+
+
+def filter_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    return keywords.filter_keywords(bronze_table(spark, folder).select("value"), track_lists_table(spark, folder))
+
+
+def keyword_match_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return keywords.match_counts(bronze_table(spark, folder).select("value"), track_lists_table(spark, folder))
+
+
+def top_hashtags_per_track_list(spark: SparkSession, folder: str) -> DataFrame:
+    return keywords.top_tags_per_list(bronze_table(spark, folder).select("value"), track_lists_table(spark, folder))
+
+
+def replay_bronze_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold as the live 5-minute watermark would have written it, batches in landing order."""
+    return replay_gold(bronze_table(spark, folder))
+
+
+def watermark_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing date, the occurrences a 5-minute watermark drops in landing order."""
+    return watermark_drops(bronze_table(spark, folder))
