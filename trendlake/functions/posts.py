@@ -1,19 +1,39 @@
 """Parsing and encoding of post JSON."""
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
 from trendlake.schemas import POST
 
+CORRUPT = "_corrupt"
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
+
+# The post leaves plus the reader's corrupt-record slot.
+POST_WITH_CORRUPT = T.StructType(POST.fields + [T.StructField(CORRUPT, T.StringType())])
+
+# A string leaf accepts a JSON value of any type, so with this schema the corrupt-record
+# slot is filled only when the text is not well-formed JSON or not an object.
+_SYNTAX_PROBE = T.StructType([T.StructField("timestamp_ms", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+
 
 def parse_post(value: Column) -> Column:
-    """Parse one feed line into the ``POST`` struct.
+    """Parse one feed line into the ``POST`` struct plus a corrupt-record slot.
 
     Spark's JSON reader takes the first value of the text and ignores what follows, so
-    two posts glued on one line yield the first. A null, blank, cut-off or non-object
-    line gives null fields. A field of the wrong JSON type (``"user": "bob"``) becomes
-    null on its own while its siblings are kept.
+    two posts glued on one line yield the first. A field of the wrong JSON type
+    (``"user": "bob"``) becomes null on its own while its siblings are kept, and the
+    slot is set.
+    """
+    return F.from_json(value, POST_WITH_CORRUPT, _JSON_OPTIONS)
+
+
+def is_malformed(value: Column, corrupt: Column) -> Column:
+    """True when the line is not a JSON object at all (cut off, or not JSON).
+
+    ``corrupt`` is the slot of ``parse_post``; it is also set by a mere type mismatch,
+    so only those rare rows are parsed a second time, with an all-string schema, to tell
+    the two apart. The conjunction short-circuits, so well-formed rows parse once.
     """
-    return F.from_json(value, POST)
+    return corrupt.isNotNull() & F.from_json(value, _SYNTAX_PROBE, _JSON_OPTIONS)[CORRUPT].isNotNull()
 
 
 def post_text(full_text: Column, text: Column) -> Column:

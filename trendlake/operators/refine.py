@@ -7,7 +7,7 @@ empty strings, so silver and bronze row counts always match.
 from pyspark.sql import DataFrame, functions as F
 
 from trendlake.functions.eventtime import epoch_ms_to_date
-from trendlake.functions.posts import parse_post, post_location, post_text
+from trendlake.functions.posts import is_malformed, parse_post, post_location, post_text
 from trendlake.functions.tags import extract_hashtags, join_tags_csv
 from trendlake.schemas import SILVER_COLUMNS
 
@@ -17,17 +17,21 @@ POST_FIELD_COLUMNS = ["timestamp_ms", "text", "full_text", "location"]
 def with_post_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the raw post fields ``timestamp_ms``, ``text``, ``full_text``, ``location``.
 
-    The JSON is parsed exactly once per row: the parsed struct goes through a one-element
-    ``inline`` so the optimizer cannot copy the parse into every field access.
+    The JSON is parsed once per row: the parsed struct goes through a one-element
+    ``inline`` so the optimizer cannot copy the parse into every field access. A line
+    that is not a JSON object (null, blank, cut off) gives four nulls, even when the
+    reader salvaged fields before the break.
     """
     parsed = F.inline(F.array(parse_post(F.col(value_col)))).alias(
-        "timestamp_ms", "text", "_extended_tweet", "_user"
+        "_timestamp_ms", "_text", "_extended_tweet", "_user", "_corrupt"
     )
-    return (
-        df.select("*", parsed)
-        .withColumn("full_text", F.col("_extended_tweet.full_text"))
-        .withColumn("location", F.col("_user.location"))
-        .drop("_extended_tweet", "_user")
+    ok = ~is_malformed(F.col(value_col), F.col("_corrupt"))
+    return df.select("*", parsed).select(
+        *[F.col(c) for c in df.columns],
+        F.when(ok, F.col("_timestamp_ms")).alias("timestamp_ms"),
+        F.when(ok, F.col("_text")).alias("text"),
+        F.when(ok, F.col("_extended_tweet.full_text")).alias("full_text"),
+        F.when(ok, F.col("_user.location")).alias("location"),
     )
 
 
