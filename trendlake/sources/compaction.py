@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession, functions as F
 
 from trendlake.sources.lake import read_bronze
+from trendlake.sources.layout import cluster_bronze_for_write
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,8 +36,8 @@ def compact_bronze_date(spark: SparkSession, root: str, date: dt.date | str) ->
     staging = f"{root}/_compaction-{run}"
     rows = read_bronze(spark, root).where(F.col("ingest_date") == F.lit(day))
     (
-        rows.select("value", "batch_key")
-        .repartition(F.col("batch_key"))
+        cluster_bronze_for_write(rows)
+        .select("value", "batch_key")
         .write.partitionBy("batch_key")
         .json(f"{staging}/ingest_date={day.isoformat()}")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendlake.schemas import BRONZE, BRONZE_LANDED, GOLD, SILVER, SILVER_COLUMNS
-from trendlake.sources.layout import cluster_for_write
+from trendlake.sources.layout import cluster_bronze_for_write, cluster_for_write
 
 # Default cadences: one-second landing batches, and gold once a minute.
 BRONZE_TRIGGER = {"processingTime": "1 second"}
@@ -29,10 +29,10 @@ def with_trigger(writer: DataStreamWriter, trigger: dict[str, Any] | None) -> Da
 # --- bronze -------------------------------------------------------------------------
 
 
-def land_bronze(df: DataFrame, root: str, mode: str = "append") -> None:
+def land_bronze(df: DataFrame, root: str, mode: str = "append", files_per_batch: int = 1) -> None:
     """Batch write of envelopes (``value``) under ``ingest_date``/``batch_key`` folders."""
     (
-        cluster_for_write(df.select("value", "ingest_date", "batch_key"), "ingest_date")
+        cluster_bronze_for_write(df.select("value", "ingest_date", "batch_key"), files_per_batch)
         .write.mode(mode)
         .partitionBy("ingest_date", "batch_key")
         .json(root)
@@ -60,7 +60,7 @@ def bronze_sink(
     An empty micro-batch writes no file.
     """
     writer = (
-        landed.select("value", "ingest_date", "batch_key")
+        cluster_bronze_for_write(landed.select("value", "ingest_date", "batch_key"))
         .writeStream.format("json")
         .outputMode("append")
         .partitionBy("ingest_date", "batch_key")
