@@ -40,16 +40,20 @@ def _maybe_broadcast(words: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(words) if words.count() <= limit else words
 
 
-def keyed_posts(bronze: DataFrame) -> DataFrame:
-    """Bronze rows with a ``row_key``, their post text, event time and tag flags.
+def keyed_lines(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with a ``row_key``.
 
     The key comes from the row's position in the deterministic file scan, so a retried
-    task recomputes the same keys.
+    task recomputes the same keys, and every frame derived from this one agrees on them.
     """
-    fields = with_post_fields(bronze.withColumn("row_key", F.monotonically_increasing_id()))
+    return bronze.withColumn("row_key", F.monotonically_increasing_id())
+
+
+def keyed_posts(keyed: DataFrame) -> DataFrame:
+    """Keyed bronze rows with their post text and event time."""
+    fields = with_post_fields(keyed)
     return fields.select(
         "row_key",
-        "value",
         F.coalesce(F.col("full_text"), F.col("text")).alias("post_text"),
         epoch_ms(F.col("timestamp_ms")).alias("event_ms"),
     )
@@ -72,14 +76,15 @@ def keyword_hits(posts: DataFrame, track_lists: DataFrame, broadcast_limit: int
 
 def filter_keywords(bronze: DataFrame, track_lists: DataFrame) -> DataFrame:
     """(list_id, value) for every bronze row a list matches; repeated rows repeat."""
-    posts = keyed_posts(bronze)
-    hits = keyword_hits(posts, track_lists)
-    return hits.join(posts.select("row_key", "value"), "row_key").select("list_id", "value")
+    keyed = keyed_lines(bronze)
+    hits = keyword_hits(keyed_posts(keyed), track_lists)
+    # The raw lines are joined back without parsing them a second time.
+    return hits.join(keyed.select("row_key", "value"), "row_key").select("list_id", "value")
 
 
 def match_counts(bronze: DataFrame, track_lists: DataFrame) -> DataFrame:
     """Per list (all lists, zeros included): matched, tagged and timed rows."""
-    posts = keyed_posts(bronze).select(
+    posts = keyed_posts(keyed_lines(bronze)).select(
         "row_key",
         "post_text",
         (F.size(extract_hashtags(F.col("post_text"))) > 0).alias("tagged"),
@@ -102,7 +107,7 @@ def match_counts(bronze: DataFrame, track_lists: DataFrame) -> DataFrame:
 def top_tags_per_list(bronze: DataFrame, track_lists: DataFrame, k: int = DEFAULT_K, grain: str = "5m") -> DataFrame:
     """Per list, the k tags with the highest window count among the posts it matches."""
     size = grain_ms(grain)
-    posts = keyed_posts(bronze)
+    posts = keyed_posts(keyed_lines(bronze))
     hits = keyword_hits(posts, track_lists)
     timed = posts.where(F.col("event_ms").isNotNull()).select("row_key", "event_ms", "post_text")
     occurrences = hits.join(timed, "row_key").select(
