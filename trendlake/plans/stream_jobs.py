@@ -109,6 +109,17 @@ def run_lake_report(spark: SparkSession, bronze_stream: DataFrame, lake: LakeLay
     return top_tags_sql(spark, peak_tag_counts(read_gold(spark, lake.gold("5m"), "5m")))
 
 
+def run_feed_to_report(spark: SparkSession, lines: DataFrame, lake: LakeLayout, value_col: str = "value",
+                       clock=None) -> DataFrame:
+    """The whole lake: feed lines landed to bronze, refined, aggregated, then reported.
+
+    Each stage runs to the end of its input before the next starts; each keeps its own
+    checkpoint, so the chain can be re-run after new input arrives.
+    """
+    run_to_end(ingest_stream(lines, lake.bronze, lake.checkpoint("ingest"), value_col, clock, AVAILABLE_NOW))
+    return run_lake_report(spark, stream_bronze(spark, lake.bronze), lake)
+
+
 def lake_bronze_to_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """Chained streaming stages bronze -> silver -> gold, then the peak report."""
     lake = LakeLayout(new_run_folder(spark, "lake"))
