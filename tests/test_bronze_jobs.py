@@ -142,3 +142,10 @@ def test_keywords(spark, bronze):
     assert_same_rows(matched, rows_of(bronze_jobs.filter_keywords(spark, folder).collect()), "filter")
     assert_same_rows(collections.Counter((lid, *c) for lid, c in counts.items()),
                      rows_of(bronze_jobs.keyword_match_counts(spark, folder).collect()), "counts")
+
+
+def test_compacted_date_reads_back_its_rows(spark, bronze):
+    folder, rows = bronze
+    day = __import__("datetime").date(2026, 5, 5)
+    expected = collections.Counter((v, d, k) for v, d, k in rows if d == day)
+    assert_same_rows(expected, rows_of(bronze_jobs.compact_bronze_date(spark, folder).collect()), "compact")

@@ -12,7 +12,7 @@ from trendlake.operators.refine import hashtag_lists, parse_post_fields as parse
 from trendlake.operators.trends import tag_occurrences, windowed_tag_counts
 from trendlake.schemas import BRONZE_LANDED
 from trendlake.sources.compaction import compact_bronze_date as compact_date
-from trendlake.sources.lake import land_bronze, overwrite_silver_dates, read_bronze, read_silver
+from trendlake.sources.lake import land_bronze, overwrite_silver_dates, read_bronze_date, read_silver
 from trendlake.sources.tables import read_table
 from trendlake.workspace import new_run_folder
 
@@ -102,7 +102,7 @@ def compact_bronze_date(spark: SparkSession, folder: str, date: str = COMPACTION
     root = f"{new_run_folder(spark, 'compact_bronze')}/bronze"
     land_bronze(bronze_table(spark, folder), root)
     compact_date(spark, root, date)
-    return read_bronze(spark, root).where(F.col("ingest_date") == F.lit(date).cast("date"))
+    return read_bronze_date(spark, root, date)
 
 
 def track_lists_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession, functions as F
+from pyspark.sql import SparkSession
 
-from trendlake.sources.lake import read_bronze
+from trendlake.sources.lake import read_bronze_date
 from trendlake.sources.layout import cluster_bronze_for_write
 
 
@@ -34,7 +34,7 @@ def compact_bronze_date(spark: SparkSession, root: str, date: dt.date | str) ->
     day = dt.date.fromisoformat(str(date))
     run = uuid.uuid4().hex
     staging = f"{root}/_compaction-{run}"
-    rows = read_bronze(spark, root).where(F.col("ingest_date") == F.lit(day))
+    rows = read_bronze_date(spark, root, day.isoformat())
     (
         cluster_bronze_for_write(rows)
         .select("value", "batch_key")

@@ -44,6 +44,19 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(BRONZE_LANDED).json(root)
 
 
+def read_bronze_date(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """Batch read of one landing date, listing only that date's batch folders.
+
+    Partition pruning filters after listing the whole root; naming the date folder with
+    the root as ``basePath`` avoids listing the other dates at all.
+    """
+    return (
+        spark.read.schema(BRONZE_LANDED)
+        .option("basePath", root)
+        .json(f"{root}/ingest_date={day}")
+    )
+
+
 def stream_bronze(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of new bronze envelopes (``value`` only), discovering new files."""
     reader = spark.readStream.schema(BRONZE)
