@@ -81,3 +81,20 @@ def test_ingest_resumes_without_loss_or_repeats(spark, scratch):
     assert rows == sorted(['{"text":"#one"}', "not json", '{"text":"#one"}', "  padded  ", '{"text":"café"}'])
     keys = {(r.ingest_date, r.batch_key) for r in read_bronze(spark, bronze).collect()}
     assert keys == {(dt.date(2026, 5, 4), str(1777896001000)[::-1])}
+
+
+def test_feed_to_report_chain(spark, scratch):
+    from trendlake.plans.stream_jobs import run_feed_to_report
+    from trendlake.workspace import LakeLayout
+
+    feed = f"{scratch}/feed"
+    os.makedirs(feed.replace("file:", ""), exist_ok=True)
+    posts = [(0, "#aa"), (1, "#aa #bb_"), (2, "#AA #a"), (6, "#bb"), (20, "#cc")]
+    lines = [f'{{"timestamp_ms":"{_ms(m)}","text":"{t}"}}' for m, t in posts] + ["", "cut {"]
+    with open(os.path.join(feed.replace("file:", ""), "feed.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    lake = LakeLayout(f"{scratch}/lake")
+    report = run_feed_to_report(spark, line_stream(spark, "text", feed), lake)
+    # The window at 00:20 stays open: it ends after the latest tagged time minus 5 minutes.
+    assert [tuple(r) for r in report.collect()] == [("#aa", 2), ("#AA", 1), ("#bb", 1)]
+    assert spark.read.parquet(lake.silver).count() == len(lines)

@@ -143,3 +143,30 @@ def quality_by_date(silver: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_tagged"), F.col("n")).otherwise(0)).cast("long").alias("tagged_rows"),
         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
     )
+
+
+def tag_velocity(silver: DataFrame, grain: str = "5m") -> DataFrame:
+    """Per tag and window holding it: its count, the count in the window just before
+    (0 when the tag was absent), and the change, the rise that marks a new trend.
+
+    The previous window is found by an equi-join on (tag, start - window length) of the
+    aggregated counts, so no ordering of a tag's windows in one task is needed.
+    """
+    size = grain_ms(grain)
+    occ = tag_occurrences(silver)
+    counts = occ.groupBy(epoch_ms_to_window_start_ms(F.col("event_ms"), size).alias("start_ms"), "hashtags").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    before = counts.select(
+        (F.col("start_ms") + F.lit(size)).alias("start_ms"), "hashtags", F.col("count").alias("previous_count")
+    )
+    joined = counts.join(before, ["start_ms", "hashtags"], "left")
+    previous = F.coalesce(F.col("previous_count"), F.lit(0)).cast("long")
+    return joined.select(
+        ms_to_timestamp(F.col("start_ms")).alias("window_start"),
+        ms_to_timestamp(F.col("start_ms") + F.lit(size)).alias("window_end"),
+        "hashtags",
+        "count",
+        previous.alias("previous_count"),
+        (F.col("count") - previous).alias("change"),
+    )

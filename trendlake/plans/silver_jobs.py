@@ -103,3 +103,8 @@ def approx_heavy_hitter_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_quality_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return ops.quality_by_date(silver_table(spark, folder))
+
+
+def tag_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tag's 5-minute count beside the previous window's, and the rise between them."""
+    return ops.tag_velocity(silver_table(spark, folder))
