@@ -31,9 +31,11 @@ def is_malformed(value: Column, corrupt: Column) -> Column:
 
     ``corrupt`` is the slot of ``parse_post``; it is also set by a mere type mismatch,
     so only those rare rows are parsed a second time, with an all-string schema, to tell
-    the two apart. The conjunction short-circuits, so well-formed rows parse once.
+    the two apart. The second parse sits in a ``CASE`` branch, which Spark never hoists
+    out of its condition, so well-formed rows are parsed once.
     """
-    return corrupt.isNotNull() & F.from_json(value, _SYNTAX_PROBE, _JSON_OPTIONS)[CORRUPT].isNotNull()
+    probe = F.from_json(value, _SYNTAX_PROBE, _JSON_OPTIONS)[CORRUPT].isNotNull()
+    return F.when(corrupt.isNotNull(), probe).otherwise(F.lit(False))
 
 
 def post_text(full_text: Column, text: Column) -> Column:

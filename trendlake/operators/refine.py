@@ -25,8 +25,10 @@ def with_post_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = F.inline(F.array(parse_post(F.col(value_col)))).alias(
         "_timestamp_ms", "_text", "_extended_tweet", "_user", "_corrupt"
     )
-    ok = ~is_malformed(F.col(value_col), F.col("_corrupt"))
-    return df.select("*", parsed).select(
+    # The flag is its own column so each row evaluates it once, not once per field.
+    flagged = df.select("*", parsed).withColumn("_ok", ~is_malformed(F.col(value_col), F.col("_corrupt")))
+    ok = F.col("_ok")
+    return flagged.select(
         *[F.col(c) for c in df.columns],
         F.when(ok, F.col("_timestamp_ms")).alias("timestamp_ms"),
         F.when(ok, F.col("_text")).alias("text"),

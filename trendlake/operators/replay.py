@@ -11,7 +11,8 @@ micro-batch per landed batch:
 2. each batch's watermark is an exclusive running max over batches in clock order,
    computed as a two-level scan: per clock bucket (one hour of landing time) in
    parallel, plus a prefix over the bucket maxima, a table of one row per hour;
-3. the per-batch watermarks join back to the pre-aggregated occurrences.
+3. the per-batch watermarks join back to the pre-aggregated occurrences, broadcast or
+   shuffled as adaptive execution finds their size.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from trendlake.operators.trends import grain_ms
 
 DEFAULT_DELAY_MS = 300_000
 CLOCK_BUCKET_MS = 3_600_000
-MAX_BROADCAST_BATCHES = 2_000_000
 
 
 def batch_occurrences(bronze: DataFrame, grain: str = "5m") -> DataFrame:
@@ -74,9 +74,14 @@ def batch_watermarks(occurrences: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -
 
 
 def _with_watermarks(occurrences: DataFrame, delay_ms: int) -> DataFrame:
+    """Attach each batch's watermark to its pre-aggregated occurrences.
+
+    The watermark table has one row per landed batch. It is left to adaptive execution,
+    which measures it once computed: broadcast while it is small, a shuffle join (with
+    skewed partitions split) beyond that. Counting it up front would cost a full extra
+    pass over bronze.
+    """
     marks = batch_watermarks(occurrences, delay_ms)
-    if marks.count() <= MAX_BROADCAST_BATCHES:
-        marks = F.broadcast(marks)
     return occurrences.join(marks.select("batch_key", "watermark"), "batch_key")
 
 
