@@ -1,4 +1,4 @@
-"""Reference SQL, one file per job, stating in plain DuckDB SQL what the job returns.
+"""Plain DuckDB SQL, one file per job, stating what the job returns.
 
 Each file runs over the lake's tables registered as views under their table names
 (``silver_posts``, ``gold_counts``); the tests compare every job with its file.
@@ -9,8 +9,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``."""
+def job_sql(name: str) -> str:
+    """The SQL of job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
