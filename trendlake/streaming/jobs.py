@@ -137,3 +137,17 @@ def complete_stream(
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, trigger).start()
+
+
+def console_window_counts(
+    silver: DataFrame, grain: str = DEFAULT_GRAIN, rows: int = 50, trigger: dict[str, Any] | None = GOLD_TRIGGER
+) -> StreamingQuery:
+    """Print every window's counts to the console on each trigger, for debugging.
+
+    Complete mode with no checkpoint of value: nothing is stored, so nothing resumes.
+    """
+    counts = streaming_window_counts(tag_occurrences(silver), grain, delay=None)
+    writer = counts.writeStream.outputMode("complete").format("console").option("numRows", rows).option(
+        "truncate", "false"
+    )
+    return with_trigger(writer, trigger).start()
