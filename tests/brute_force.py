@@ -128,6 +128,28 @@ def replay(rows, delay_ms=300_000, size_ms=300_000):
     return gold, [(d, *a) for d, a in audit.items()]
 
 
+def late_tags(rows, delay_ms=300_000, size_ms=300_000):
+    """Per tag: timed occurrences and those dropped when batches are replayed in order."""
+    batches = collections.defaultdict(list)
+    for value, _, batch_key in rows:
+        obj = first_object(value)
+        ms = valid_ms(timestamp_text(obj))
+        if ms is None:
+            continue
+        for tag in TAG.findall(post_text(obj)):
+            batches[clock(batch_key)].append((ms, tag))
+    seen, out = None, {}
+    for c in sorted(batches):
+        mark = None if seen is None else seen - delay_ms
+        for ms, tag in batches[c]:
+            a = out.setdefault(tag, [0, 0])
+            a[0] += 1
+            a[1] += mark is not None and ms - ms % size_ms + size_ms <= mark
+        top = max(ms for ms, _ in batches[c])
+        seen = top if seen is None else max(seen, top)
+    return [(tag, n, d, round(d / n, 9)) for tag, (n, d) in out.items()]
+
+
 def keyword_match(text, terms):
     if text is None:
         return False

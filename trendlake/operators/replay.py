@@ -119,3 +119,16 @@ def watermark_drops(bronze: DataFrame, grain: str = "5m", delay_ms: int = DEFAUL
         F.coalesce(F.sum(F.when(dropped, F.col("n"))), F.lit(0)).cast("long").alias("dropped"),
         F.max(F.when(dropped, F.col("watermark") - F.col("min_ms"))).alias("max_behind_ms"),
     )
+
+
+def late_tag_share(bronze: DataFrame, grain: str = "5m", delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+    """Per tag: timed occurrences, those a watermark drops in landing order, and the
+    dropped share, which shows the trends a live gold under-counts."""
+    size = grain_ms(grain)
+    marked = _with_watermarks(batch_occurrences(bronze, grain), delay_ms)
+    dropped = F.col("watermark").isNotNull() & (F.col("start_ms") + F.lit(size) <= F.col("watermark"))
+    per_tag = marked.groupBy("hashtags").agg(
+        F.sum("n").cast("long").alias("occurrences"),
+        F.coalesce(F.sum(F.when(dropped, F.col("n"))), F.lit(0)).cast("long").alias("dropped"),
+    )
+    return per_tag.withColumn("dropped_share", (F.col("dropped") / F.col("occurrences")).cast("double"))

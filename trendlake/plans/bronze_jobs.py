@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from trendlake.operators import keywords
 from trendlake.operators.bronze import arrival_lag, classify_lines, dedupe_posts, partition_profile, status_counts
 from trendlake.operators.glued import recover_glued
-from trendlake.operators.replay import replay_gold, watermark_drops
+from trendlake.operators.replay import late_tag_share as replay_late_tag_share, replay_gold, watermark_drops
 from trendlake.operators.refine import hashtag_lists, parse_post_fields as parse_fields, project_silver
 from trendlake.operators.trends import tag_occurrences, windowed_tag_counts
 from trendlake.schemas import BRONZE_LANDED
@@ -129,3 +129,8 @@ def replay_bronze_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
 def watermark_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing date, the occurrences a 5-minute watermark drops in landing order."""
     return watermark_drops(bronze_table(spark, folder))
+
+
+def late_tag_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag, the share of its occurrences a 5-minute watermark drops in landing order."""
+    return replay_late_tag_share(bronze_table(spark, folder))
