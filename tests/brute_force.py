@@ -150,6 +150,36 @@ def late_tags(rows, delay_ms=300_000, size_ms=300_000):
     return [(tag, n, d, round(d / n, 9)) for tag, (n, d) in out.items()]
 
 
+def closed_gold(rows, delay_ms=300_000, size_ms=300_000):
+    """Window counts from bronze rows all arriving at once, closed windows only."""
+    counts, latest = collections.Counter(), None
+    for value, _, _ in rows:
+        obj = first_object(value)
+        ms = valid_ms(timestamp_text(obj))
+        tags = TAG.findall(post_text(obj))
+        if ms is None or not tags:
+            continue
+        latest = ms if latest is None else max(latest, ms)
+        for tag in tags:
+            counts[(ms - ms % size_ms, tag)] += 1
+    if latest is None:
+        return []
+    epoch = dt.datetime(1970, 1, 1)
+    return [
+        (epoch + dt.timedelta(milliseconds=s), epoch + dt.timedelta(milliseconds=s + size_ms), tag, n, "5m")
+        for (s, tag), n in counts.items()
+        if s + size_ms <= latest - delay_ms
+    ]
+
+
+def top_peaks(gold_rows, k=10):
+    peaks = {}
+    for _, _, tag, n, _ in gold_rows:
+        peaks[tag] = max(peaks.get(tag, 0), n)
+    ranked = sorted(peaks.items(), key=lambda kv: (-kv[1], kv[0].encode()))
+    return ranked[:k]
+
+
 def keyword_match(text, terms):
     if text is None:
         return False

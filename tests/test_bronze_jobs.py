@@ -154,3 +154,15 @@ def test_compacted_date_reads_back_its_rows(spark, bronze):
 def test_late_tag_share(spark, bronze):
     folder, rows = bronze
     assert_same_rows(collections.Counter(bf.late_tags(rows)), rows_of(bronze_jobs.late_tag_share(spark, folder).collect()), "late")
+
+
+def test_streamed_refine_and_gold(spark, bronze):
+    from trendlake.plans import stream_jobs
+
+    folder, rows = bronze
+    silver = collections.Counter(bf.silver_row(v) for v, _, _ in rows)
+    assert_same_rows(silver, rows_of(stream_jobs.refine_bronze_to_silver(spark, folder).collect()), "streamed silver")
+    gold = bf.closed_gold(rows)
+    assert_same_rows(collections.Counter(gold), rows_of(stream_jobs.stream_gold_from_bronze(spark, folder).collect()), "gold")
+    report = [tuple(r) for r in stream_jobs.lake_bronze_to_top_hashtags(spark, folder).collect()]
+    assert report == bf.top_peaks(gold)
