@@ -166,3 +166,27 @@ def test_streamed_refine_and_gold(spark, bronze):
     assert_same_rows(collections.Counter(gold), rows_of(stream_jobs.stream_gold_from_bronze(spark, folder).collect()), "gold")
     report = [tuple(r) for r in stream_jobs.lake_bronze_to_top_hashtags(spark, folder).collect()]
     assert report == bf.top_peaks(gold)
+
+
+def test_top_hashtags_per_track_list(spark, bronze):
+    folder, rows = bronze
+    lists = duckdb.sql(f"select list_id, keywords from '{folder}/track_lists.parquet'").fetchall()
+    counts = collections.defaultdict(collections.Counter)
+    for v, _, _ in rows:
+        obj = bf.first_object(v)
+        text = bf.post_text(obj, default=None)
+        ms = bf.valid_ms(bf.timestamp_text(obj))
+        if ms is None:
+            continue
+        for lid, kw in lists:
+            if bf.keyword_match(text, bf.parse_terms(kw)):
+                for tag in bf.TAG.findall(text):
+                    counts[lid][(ms - ms % 300_000, tag)] += 1
+    expected = collections.Counter()
+    for lid, c in counts.items():
+        peaks = {}
+        for (_, tag), n in c.items():
+            peaks[tag] = max(peaks.get(tag, 0), n)
+        for rank, (tag, n) in enumerate(sorted(peaks.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10], 1):
+            expected[(lid, rank, tag, n)] += 1
+    assert_same_rows(expected, rows_of(bronze_jobs.top_hashtags_per_track_list(spark, folder).collect()), "per list")

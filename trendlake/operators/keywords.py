@@ -59,19 +59,28 @@ def keyed_posts(keyed: DataFrame) -> DataFrame:
     )
 
 
-def keyword_hits(posts: DataFrame, track_lists: DataFrame, broadcast_limit: int = MAX_BROADCAST_TERM_WORDS) -> DataFrame:
-    """Distinct (row_key, list_id) of posts matching at least one term of the list.
-
-    ``posts`` needs ``row_key`` and ``post_text``; a null text never matches.
+def keyword_hits(
+    posts: DataFrame,
+    track_lists: DataFrame,
+    carry: list[str] | None = None,
+    broadcast_limit: int = MAX_BROADCAST_TERM_WORDS,
+) -> DataFrame:
+    """Distinct (row_key, list_id, *carry) of posts matching at least one term of a list.
+
+    ``posts`` needs ``row_key`` and ``post_text``; a null text never matches. Small
+    per-post values named in ``carry`` ride along with the matched words, so callers
+    need not join back to the posts, which would parse the JSON a second time. Only
+    words that match some term survive the join, so little is shuffled.
     """
+    carry = list(carry or [])
     words = _maybe_broadcast(term_words(track_lists), broadcast_limit)
     tokens = posts.where(F.col("post_text").isNotNull()).select(
-        "row_key", F.explode(match_tokens(F.col("post_text"))).alias("word")
+        "row_key", *carry, F.explode(match_tokens(F.col("post_text"))).alias("word")
     )
-    found = tokens.join(words, "word").groupBy("row_key", "list_id", "term_id", "n_words").agg(
+    found = tokens.join(words, "word").groupBy("row_key", "list_id", "term_id", "n_words", *carry).agg(
         F.count(F.lit(1)).alias("found")
     )
-    return found.where(F.col("found") == F.col("n_words")).select("row_key", "list_id").distinct()
+    return found.where(F.col("found") == F.col("n_words")).select("row_key", "list_id", *carry).distinct()
 
 
 def filter_keywords(bronze: DataFrame, track_lists: DataFrame) -> DataFrame:
@@ -90,9 +99,8 @@ def match_counts(bronze: DataFrame, track_lists: DataFrame) -> DataFrame:
         (F.size(extract_hashtags(F.col("post_text"))) > 0).alias("tagged"),
         F.col("event_ms").isNotNull().alias("timed"),
     )
-    hits = keyword_hits(posts, track_lists)
-    flagged = hits.join(posts.select("row_key", "tagged", "timed"), "row_key")
-    per_list = flagged.groupBy("list_id").agg(
+    hits = keyword_hits(posts, track_lists, carry=["tagged", "timed"])
+    per_list = hits.groupBy("list_id").agg(
         F.count(F.lit(1)).alias("matched_rows"),
         F.count(F.when(F.col("tagged"), F.lit(1))).alias("tagged_rows"),
         F.count(F.when(F.col("timed"), F.lit(1))).alias("timed_rows"),
@@ -107,11 +115,10 @@ def match_counts(bronze: DataFrame, track_lists: DataFrame) -> DataFrame:
 def top_tags_per_list(bronze: DataFrame, track_lists: DataFrame, k: int = DEFAULT_K, grain: str = "5m") -> DataFrame:
     """Per list, the k tags with the highest window count among the posts it matches."""
     size = grain_ms(grain)
-    posts = keyed_posts(keyed_lines(bronze))
-    hits = keyword_hits(posts, track_lists)
-    timed = posts.where(F.col("event_ms").isNotNull()).select("row_key", "event_ms", "post_text")
-    occurrences = hits.join(timed, "row_key").select(
-        "list_id", "event_ms", F.explode(extract_hashtags(F.col("post_text"))).alias("hashtags")
+    posts = keyed_posts(keyed_lines(bronze)).withColumn("tags", extract_hashtags(F.col("post_text")))
+    hits = keyword_hits(posts, track_lists, carry=["event_ms", "tags"])
+    occurrences = hits.where(F.col("event_ms").isNotNull()).select(
+        "list_id", "event_ms", F.explode("tags").alias("hashtags")
     )
     window_counts = occurrences.groupBy(
         "list_id", epoch_ms_to_window_start_ms(F.col("event_ms"), size).alias("start_ms"), "hashtags"
