@@ -56,17 +56,34 @@ def validate_bronze_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every line, quarantine the bad ones, and count lines per date and status.
 
     Bad lines are written with their status to a quarantine table partitioned by
-    landing date; only ``ok`` lines go on to refining.
+    landing date; only ``ok`` lines go on to refining. Lines are parsed once, for the
+    quarantine: the bad counts are then read from it, and the ``ok`` counts are the rest
+    of each date's rows, counted from the date column alone.
     """
-    classified = classify_lines(bronze_table(spark, folder))
+    bronze = bronze_table(spark, folder)
     quarantine = f"{new_run_folder(spark, 'validate_bronze')}/quarantine"
-    write_quarantine(classified, quarantine)
-    return status_counts(classified)
+    write_quarantine(classify_lines(bronze), quarantine)
+    bad = status_counts(spark.read.schema(QUARANTINE).parquet(quarantine))
+    per_date = bronze.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("all_rows"))
+    bad_per_date = bad.groupBy("ingest_date").agg(F.sum("rows").alias("bad_rows"))
+    ok = (
+        per_date.join(bad_per_date, "ingest_date", "left")
+        .select(
+            "ingest_date",
+            F.lit("ok").alias("status"),
+            (F.col("all_rows") - F.coalesce(F.col("bad_rows"), F.lit(0))).cast("long").alias("rows"),
+        )
+        .where(F.col("rows") > 0)
+    )
+    return bad.unionByName(ok)
+
+
+QUARANTINE = "value STRING, batch_key STRING, status STRING, ingest_date DATE"
 
 
 def write_quarantine(classified: DataFrame, root: str) -> None:
     """Append the non-``ok`` lines with their status, partitioned by landing date."""
-    bad = classified.where(F.col("status") != F.lit("ok")).select("value", "ingest_date", "batch_key", "status")
+    bad = classified.where(F.col("status") != F.lit("ok")).select("value", "batch_key", "status", "ingest_date")
     bad.hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(root)
 
 
