@@ -93,12 +93,22 @@ def ok_lines(classified: DataFrame) -> DataFrame:
 
 
 def dedupe_bronze_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the earliest landed copy of each post id and store them as a bronze lake."""
-    kept = dedupe_posts(bronze_table(spark, folder))
-    land_bronze(kept, f"{new_run_folder(spark, 'dedupe_bronze')}/bronze")
+    """Keep the earliest landed copy of each post id and store them as a bronze lake.
+
+    The kept rows are computed once and written as a table in the run folder, which cuts
+    the lineage: the bronze lake and the returned rows both read that table, so no line
+    is parsed twice and a lost executor never re-runs the de-duplication.
+    """
+    run = new_run_folder(spark, "dedupe_bronze")
+    dedupe_posts(bronze_table(spark, folder)).write.parquet(f"{run}/kept")
+    kept = spark.read.schema(KEPT_POSTS).parquet(f"{run}/kept")
+    land_bronze(kept, f"{run}/bronze")
     return kept
 
 
+KEPT_POSTS = "post_id BIGINT, value STRING, ingest_date DATE, batch_key STRING"
+
+
 def arrival_lag_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_lag(bronze_table(spark, folder))
 
