@@ -144,13 +144,6 @@ def test_keywords(spark, bronze):
                      rows_of(bronze_jobs.keyword_match_counts(spark, folder).collect()), "counts")
 
 
-def test_compacted_date_reads_back_its_rows(spark, bronze):
-    folder, rows = bronze
-    day = __import__("datetime").date(2026, 5, 5)
-    expected = collections.Counter((v, d, k) for v, d, k in rows if d == day)
-    assert_same_rows(expected, rows_of(bronze_jobs.compact_bronze_date(spark, folder).collect()), "compact")
-
-
 def test_late_tag_share(spark, bronze):
     folder, rows = bronze
     assert_same_rows(collections.Counter(bf.late_tags(rows)), rows_of(bronze_jobs.late_tag_share(spark, folder).collect()), "late")

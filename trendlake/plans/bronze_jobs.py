@@ -11,8 +11,7 @@ from trendlake.operators.replay import late_tag_share as replay_late_tag_share,
 from trendlake.operators.refine import hashtag_lists, parse_post_fields as parse_fields, project_silver
 from trendlake.operators.trends import tag_occurrences, windowed_tag_counts
 from trendlake.schemas import BRONZE_LANDED
-from trendlake.sources.compaction import compact_bronze_date as compact_date
-from trendlake.sources.lake import land_bronze, overwrite_silver_dates, read_bronze_date, read_silver
+from trendlake.sources.lake import land_bronze, overwrite_silver_dates, read_silver
 from trendlake.sources.tables import read_table
 from trendlake.workspace import new_run_folder
 
@@ -121,17 +120,6 @@ def recover_glued_posts(spark: SparkSession, folder: str) -> DataFrame:
     return recover_glued(bronze_table(spark, folder).select("value"))
 
 
-COMPACTION_DATE = "2026-05-05"
-
-
-def compact_bronze_date(spark: SparkSession, folder: str, date: str = COMPACTION_DATE) -> DataFrame:
-    """Land bronze as a lake, compact one landing date, and read that date back."""
-    root = f"{new_run_folder(spark, 'compact_bronze')}/bronze"
-    land_bronze(bronze_table(spark, folder), root)
-    compact_date(spark, root, date)
-    return read_bronze_date(spark, root, date)
-
-
 def track_lists_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "track_lists")
 
