@@ -98,3 +98,36 @@ def test_feed_to_report_chain(spark, scratch):
     # The window at 00:20 stays open: it ends after the latest tagged time minus 5 minutes.
     assert [tuple(r) for r in report.collect()] == [("#aa", 2), ("#AA", 1), ("#bb", 1)]
     assert spark.read.parquet(lake.silver).count() == len(lines)
+
+
+def test_batch_replay_equals_landing_by_landing_stream(spark, scratch):
+    from trendlake.operators.replay import replay_gold
+    from trendlake.sources.lake import land_bronze
+    from trendlake.streaming.jobs import replay_landed_batches
+
+    # Landing batches in clock order; later batches carry late posts, some behind the
+    # watermark in a closed window, some behind it in a window still open.
+    batches = [
+        (1, [(1, "#aa #aa"), (3, "#bb")]),
+        (2, [(12, "#aa"), (2, "#cc")]),
+        (3, [(4, "#aa"), (13, "#bb"), (9, "#cc")]),
+        (4, [(30, "#zz"), (14, "#aa")]),
+        (5, [(11, "#aa"), (40, "#zz"), (33, "#bb")]),
+        (6, [(60, "#end")]),
+    ]
+    root, gold, ckpt = f"{scratch}/bronze", f"{scratch}/gold", f"{scratch}/_checkpoints/replay"
+    rows = []
+    for n, posts in batches:
+        key = str(BASE + n * 1000)[::-1]
+        batch = [(f'{{"timestamp_ms":"{_ms(m)}","text":"{t}"}}', dt.date(2024, 1, 1), key) for m, t in posts]
+        rows += batch
+        land_bronze(spark.createDataFrame(batch, "value string, ingest_date date, batch_key string"), root)
+        # Each landing is followed by a run of its own, as a live feed with idle gaps.
+        run_to_end(replay_landed_batches(spark, root, gold, ckpt))
+    streamed = {(r.window_start, r.hashtags, r["count"]) for r in flatten_window(read_gold(spark, gold, "5m")).collect()}
+    table = spark.createDataFrame(rows, "value string, ingest_date date, batch_key string")
+    batch_result = {(r.window_start, r.hashtags, r["count"]) for r in replay_gold(table).collect()}
+    assert streamed == batch_result
+    # The late #aa rows at 00:04 and 00:11 are dropped.
+    assert (dt.datetime(2024, 1, 1, 0, 0), "#aa", 2) in streamed
+    assert (dt.datetime(2024, 1, 1, 0, 10), "#aa", 2) in streamed

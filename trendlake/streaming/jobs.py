@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Any, Callable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.functions.eventtime import truncate_timestamp
@@ -22,11 +22,13 @@ from trendlake.operators.trends import (
     tag_occurrences,
 )
 from trendlake.sources.lake import (
+    AVAILABLE_NOW,
     BRONZE_TRIGGER,
     GOLD_TRIGGER,
     bronze_sink,
     gold_sink,
     silver_sink,
+    stream_bronze,
     with_trigger,
 )
 from trendlake.sources.layout import bronze_layout
@@ -151,3 +153,25 @@ def console_window_counts(
         "truncate", "false"
     )
     return with_trigger(writer, trigger).start()
+
+
+def replay_landed_batches(
+    spark: SparkSession,
+    bronze_root: str,
+    gold_root: str,
+    checkpoint: str,
+    grain: str = DEFAULT_GRAIN,
+    delay: str = DEFAULT_DELAY,
+) -> StreamingQuery:
+    """Replay a landed bronze lake into gold, one landing batch per micro-batch.
+
+    Files are taken oldest first, one per trigger, so a lake landed live (one file per
+    batch folder, written in clock order) is replayed in landing order. Run once per
+    landing, each run ends with an idle batch that brings the watermark up to date, and
+    the gold equals ``operators.replay.replay_gold``, which computes it as one batch job.
+    When many landings run back to back in one run, Spark drops late rows against the
+    watermark of the batch before, so a few more late rows are counted.
+    """
+    bronze = stream_bronze(spark, bronze_root, max_files_per_trigger=1)
+    gold = gold_stream_frame(project_silver(bronze), grain, delay)
+    return gold_sink(gold, gold_root, checkpoint, AVAILABLE_NOW)
