@@ -48,3 +48,10 @@ def test_track_list_terms_are_broadcast(spark, folder):
 
 def test_no_python_in_refining(spark, folder):
     assert "Python" not in _plan(bronze_jobs.backfill_silver_dates(spark, folder))
+
+
+def test_per_group_top_k_is_limited_before_the_shuffle(spark, folder):
+    plan = _plan(gold_jobs.daily_top_hashtags(spark, folder))
+    first_limit = plan.find("WindowGroupLimit")
+    assert first_limit >= 0
+    assert plan.count("WindowGroupLimit") >= 2  # partial before the exchange, final after
