@@ -131,3 +131,24 @@ def test_batch_replay_equals_landing_by_landing_stream(spark, scratch):
     # The late #aa rows at 00:04 and 00:11 are dropped.
     assert (dt.datetime(2024, 1, 1, 0, 0), "#aa", 2) in streamed
     assert (dt.datetime(2024, 1, 1, 0, 10), "#aa", 2) in streamed
+
+
+def test_refine_resumes_without_loss_or_repeats(spark, scratch):
+    from trendlake.sources.lake import land_bronze, read_silver, stream_bronze
+    from trendlake.streaming.jobs import refine_stream
+
+    bronze, silver, ckpt = f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/_checkpoints/refine"
+    first = [('{"timestamp_ms":"%s","text":"#aa one"}' % _ms(1), dt.date(2024, 1, 1), "1"), ("broken {", dt.date(2024, 1, 1), "1")]
+    second = [('{"timestamp_ms":"%s","text":"#bb two"}' % _ms(2), dt.date(2024, 1, 1), "2"), (None, dt.date(2024, 1, 1), "2")]
+    schema = "value string, ingest_date date, batch_key string"
+
+    def run():
+        run_to_end(refine_stream(stream_bronze(spark, bronze), silver, ckpt, AVAILABLE_NOW))
+
+    land_bronze(spark.createDataFrame(first, schema), bronze)
+    run()
+    land_bronze(spark.createDataFrame(second, schema), bronze)
+    run()
+    run()
+    got = sorted((r.timestamp_ms or "", r.hashtags) for r in read_silver(spark, silver).collect())
+    assert got == sorted([(_ms(1), "#aa"), ("", ""), (_ms(2), "#bb"), ("", "")])
