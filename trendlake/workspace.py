@@ -16,12 +16,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``, or the folder
+    given to ``SparkContext.setCheckpointDir``).
 
     On a local master with no folder configured, a fresh local folder is made and set,
     which is only suitable for a single machine; a cluster must configure one.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    root = (
+        spark.conf.get(CHECKPOINT_DIR_KEY, None)
+        or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
