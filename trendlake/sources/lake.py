@@ -149,9 +149,9 @@ def gold_sink(
     trigger: dict[str, Any] | None = GOLD_TRIGGER,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Append finished windows partitioned by ``grain_size``."""
+    """Append finished windows partitioned by ``grain_size``, one writer per grain."""
     writer = (
-        gold.select("window", "hashtags", "count", "grain_size")
+        cluster_for_write(gold.select("window", "hashtags", "count", "grain_size"), "grain_size")
         .writeStream.format("parquet")
         .outputMode(output_mode)
         .partitionBy("grain_size")
@@ -161,9 +161,13 @@ def gold_sink(
 
 
 def write_gold(gold: DataFrame, root: str, mode: str = "append") -> None:
-    """Batch write of stored-shape gold; ``mode="overwrite"`` replaces only its grains."""
+    """Batch write of stored-shape gold; ``mode="overwrite"`` replaces only its grains.
+
+    Rows are rebalanced on the grain, so each grain gets few files and a large one is
+    split over several writers.
+    """
     (
-        gold.select("window", "hashtags", "count", "grain_size")
+        cluster_for_write(gold.select("window", "hashtags", "count", "grain_size"), "grain_size")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("grain_size")
