@@ -30,12 +30,18 @@ from trendlake.streaming.jobs import (
     received_second_clock,
     refine_stream,
     run_to_end,
+    state_width,
 )
 from trendlake.workspace import LakeLayout, new_run_folder
 
 FEED_SCHEMA = "line_no BIGINT, received_at TIMESTAMP, line STRING"
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new checkpoint: one per task slot of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _bronze_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "bronze_lines", BRONZE_LANDED).select("value")
 
@@ -52,7 +58,7 @@ def aggregate_lake(spark: SparkSession, lake: LakeLayout, grain: str = "5m") ->
     run_to_end(
         aggregate_stream(
             stream_silver(spark, lake.silver), lake.gold(grain), lake.checkpoint(f"aggregate_{grain}"),
-            grain, trigger=AVAILABLE_NOW,
+            grain, trigger=AVAILABLE_NOW, state_partitions=default_state_partitions(spark),
         )
     )
 
@@ -69,7 +75,7 @@ def _aggregate_silver_table(spark: SparkSession, folder: str, grain: str) -> Dat
     run_to_end(
         aggregate_stream(
             _silver_stream(spark, folder), lake.gold(grain), lake.checkpoint(f"aggregate_{grain}"),
-            grain, trigger=AVAILABLE_NOW,
+            grain, trigger=AVAILABLE_NOW, state_partitions=default_state_partitions(spark),
         )
     )
     return flatten_window(read_gold(spark, lake.gold(grain), grain))
@@ -90,7 +96,7 @@ def stream_window_complete(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "complete")
     snapshot = f"{run}/snapshot"
     run_to_end(complete_stream(_silver_stream(spark, folder), snapshot, f"{run}/_checkpoints/complete",
-                               trigger=AVAILABLE_NOW))
+                               trigger=AVAILABLE_NOW, state_partitions=default_state_partitions(spark)))
     return flatten_window(spark.read.parquet(snapshot)).select("window_start", "window_end", "hashtags", "count")
 
 
@@ -98,7 +104,9 @@ def stream_gold_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """One streaming query from bronze lines to closed 5-minute gold, no stored silver."""
     lake = LakeLayout(new_run_folder(spark, "bronze_to_gold"))
     gold = gold_stream_frame(project_silver(_bronze_stream(spark, folder)), "5m")
-    run_to_end(gold_sink(gold, lake.gold("5m"), lake.checkpoint("bronze_to_gold"), AVAILABLE_NOW))
+    with state_width(spark, default_state_partitions(spark)):
+        query = gold_sink(gold, lake.gold("5m"), lake.checkpoint("bronze_to_gold"), AVAILABLE_NOW)
+    run_to_end(query)
     return flatten_window(read_gold(spark, lake.gold("5m"), "5m"))
 
 

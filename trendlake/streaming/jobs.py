@@ -7,7 +7,8 @@ continues where it stopped without losing or repeating rows.
 
 from __future__ import annotations
 
-from typing import Any, Callable
+from contextlib import contextmanager
+from typing import Any, Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +35,26 @@ from trendlake.sources.lake import (
 from trendlake.sources.layout import bronze_layout
 
 
+@contextmanager
+def state_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start stateful queries with ``partitions`` state partitions.
+
+    A streaming query copies the session's settings when it starts, and its first run
+    pins the number of state partitions in the checkpoint. This sets the shuffle width
+    only around the start, so the batch width of the session is left as it was.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def etl_stage(
     source: DataFrame,
     transform: Callable[[DataFrame], DataFrame],
@@ -111,9 +132,11 @@ def aggregate_stream(
     grain: str = DEFAULT_GRAIN,
     delay: str = DEFAULT_DELAY,
     trigger: dict[str, Any] | None = GOLD_TRIGGER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Silver to gold in append mode: each closed window is written once, then evicted."""
-    return gold_sink(gold_stream_frame(silver, grain, delay), gold_root, checkpoint, trigger)
+    with state_width(silver.sparkSession, state_partitions):
+        return gold_sink(gold_stream_frame(silver, grain, delay), gold_root, checkpoint, trigger)
 
 
 def complete_stream(
@@ -122,6 +145,7 @@ def complete_stream(
     checkpoint: str,
     grain: str = DEFAULT_GRAIN,
     trigger: dict[str, Any] | None = GOLD_TRIGGER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Window counts in complete mode: every trigger replaces the snapshot with all windows.
 
@@ -138,7 +162,8 @@ def complete_stream(
         .foreachBatch(replace_snapshot)
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, trigger).start()
+    with state_width(silver.sparkSession, state_partitions):
+        return with_trigger(writer, trigger).start()
 
 
 def console_window_counts(
@@ -162,6 +187,7 @@ def replay_landed_batches(
     checkpoint: str,
     grain: str = DEFAULT_GRAIN,
     delay: str = DEFAULT_DELAY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Replay a landed bronze lake into gold, one landing batch per micro-batch.
 
@@ -174,4 +200,5 @@ def replay_landed_batches(
     """
     bronze = stream_bronze(spark, bronze_root, max_files_per_trigger=1)
     gold = gold_stream_frame(project_silver(bronze), grain, delay)
-    return gold_sink(gold, gold_root, checkpoint, AVAILABLE_NOW)
+    with state_width(spark, state_partitions):
+        return gold_sink(gold, gold_root, checkpoint, AVAILABLE_NOW)
