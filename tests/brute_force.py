@@ -75,11 +75,27 @@ def silver_row(value):
     return (ts, ms_date(ms) if ms is not None else None, text, location(obj), ",".join(TAG.findall(text)))
 
 
+def only_objects(value):
+    """True when the text is one or more complete JSON objects, white space between."""
+    rest = value.strip(" \t\n\r")
+    if not rest:
+        return False
+    while rest:
+        if rest[0] != "{":
+            return False
+        try:
+            _, end = _DECODER.raw_decode(rest)
+        except ValueError:
+            return False
+        rest = rest[end:].lstrip(" \t\n\r")
+    return True
+
+
 def line_status(value):
     if value is None:
         return "null"
     obj = first_object(value)
-    if obj is None:
+    if obj is None or not only_objects(value):
         return "not_json"
     if all(obj.get(k) is None for k in ("text", "extended_tweet", "timestamp_ms")):
         return "not_post"

@@ -77,3 +77,19 @@ def test_quarantine_holds_the_bad_lines(spark, scratch):
     got = sorted((r.value or "", r.status) for r in spark.read.parquet(f"{scratch}/q").collect())
     assert got == [("", "null"), ("bad", "not_json")]
     assert os.path.isdir(f"{_local(scratch)}/q/ingest_date=2026-05-04")
+
+
+def test_line_status_rules(spark):
+    from trendlake.operators.bronze import classify_lines
+
+    # Made-up lines covering each status.
+    lines = [
+        (None, "null"), ("", "not_json"), ("  ", "not_json"), ("cut {", "not_json"), ('{"text":"a"', "not_json"),
+        ("[1]", "not_json"), ('{"text":"a"} trailing', "not_json"), ("{}", "not_post"),
+        ('{"delete":{"id":1}}', "not_post"), ('{"text":null,"timestamp_ms":null}', "not_post"),
+        ('{"text":"a"}', "bad_time"), ('{"text":"a","timestamp_ms":"12x"}', "bad_time"),
+        ('{"extended_tweet":{},"timestamp_ms":5}', "ok"), ('{"text":"a","timestamp_ms":"1"}{"x":1}\r\n', "ok"),
+        ('{"user":"bob","timestamp_ms":"1"}', "ok"),
+    ]
+    df = spark.createDataFrame([(v, D(2026, 5, 4), "1") for v, _ in lines], "value string, ingest_date date, batch_key string")
+    assert [r.status for r in classify_lines(df).collect()] == [s for _, s in lines]

@@ -34,9 +34,12 @@ def line_status(value: F.Column) -> F.Column:
     valid epoch-millisecond ``timestamp_ms``. ``ok``: a usable post.
     """
     probe = F.from_json(value, _PROBE, {"columnNameOfCorruptRecord": "_corrupt"})
+    # Objects back to back always end with '}': anything else trailing the first object
+    # (which the JSON reader ignores) makes the line not JSON.
+    ends_as_object = value.rlike(r"\}[ \t\n\r]*\z")
     return (
         F.when(value.isNull(), F.lit("null"))
-        .when(probe.isNull() | probe["_corrupt"].isNotNull(), F.lit("not_json"))
+        .when(probe.isNull() | probe["_corrupt"].isNotNull() | ~ends_as_object, F.lit("not_json"))
         .when(
             probe["timestamp_ms"].isNull() & probe["text"].isNull() & probe["extended_tweet"].isNull(),
             F.lit("not_post"),
