@@ -29,7 +29,7 @@ def with_trigger(writer: DataStreamWriter, trigger: dict[str, Any] | None) -> Da
 # --- bronze -------------------------------------------------------------------------
 
 
-def land_bronze(df: DataFrame, root: str, mode: str = "append", files_per_batch: int = 1) -> None:
+def land_bronze(df: DataFrame, root: str, mode: str = "append", files_per_batch: int | None = None) -> None:
     """Batch write of envelopes (``value``) under ``ingest_date``/``batch_key`` folders."""
     (
         cluster_bronze_for_write(df.select("value", "ingest_date", "batch_key"), files_per_batch)
@@ -73,7 +73,7 @@ def bronze_sink(
     An empty micro-batch writes no file.
     """
     writer = (
-        cluster_bronze_for_write(landed.select("value", "ingest_date", "batch_key"))
+        cluster_bronze_for_write(landed.select("value", "ingest_date", "batch_key"), files_per_batch=1)
         .writeStream.format("json")
         .outputMode("append")
         .partitionBy("ingest_date", "batch_key")

@@ -36,18 +36,19 @@ def cluster_for_write(df: DataFrame, col: str, files_per_key: int | None = None)
     return df.repartition(F.col(col), salt)
 
 
-def cluster_bronze_for_write(df: DataFrame, files_per_batch: int = 1) -> DataFrame:
-    """Spread a bronze write over the session's shuffle width, keyed by folder.
-
-    A bronze date holds one folder per landing batch, so writing cost grows with the
-    number of folders, not bytes. Hashing on (date, batch) gives every folder exactly one
-    writing task (one file) while all tasks work in parallel; the width is fixed rather
-    than coalesced by size, since tiny folders would otherwise all land on one writer.
-    ``files_per_batch`` above 1 splits each batch over that many files, for batches too
-    large for one task.
+def cluster_bronze_for_write(df: DataFrame, files_per_batch: int | None = None) -> DataFrame:
+    """Cluster a bronze write on its folder keys, (date, batch).
+
+    By default rows are rebalanced on both keys: every batch folder is written by one
+    task where it fits, adaptive execution sizes tasks by bytes and splits a batch too
+    large for one task, so a hot landing batch never sits on a single writer. With
+    ``files_per_batch`` each batch is instead hashed into exactly that many files over
+    the session's shuffle width, which suits streams (no adaptive execution there).
     """
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col("ingest_date"), F.col("batch_key")]
+    if files_per_batch is None:
+        return df.hint("rebalance", *keys)
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if files_per_batch > 1:
         keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_batch))))
     return df.repartition(width, *keys)
