@@ -90,3 +90,8 @@ def in_groups(sizes: list[int], limit: int):
         total += size
     if len(sizes) > first:
         yield first, len(sizes)
+
+
+def window_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base up to ``size``, and their inverses."""
+    return _powers(BASE, size), _shift_back(size)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import decontaminate, exact, packing, quality, simhash
+from trendlake.llm import decontaminate, exact, lines, packing, passages, quality, simhash, suffixes
 from trendlake.sources.tables import read_table
 
 
@@ -45,3 +45,20 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A calibrated quality score for every document, learned from the labelled ones."""
     scored = quality.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return scored.withColumnRenamed("id", "doc_id")
+
+
+def near_copies_of_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without lines that an earlier line equals or nearly equals."""
+    return lines.drop_near_lines(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left without strings of 200 bytes that occur more than once."""
+    left = suffixes.drop_repeated_strings(read_table(spark, folder, "documents"))
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("body", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left without passages of 35 words that occur more than once."""
+    left = passages.drop_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
