@@ -4,6 +4,7 @@ A difference cover holds so few residues that only every ninth suffix is a sampl
 two places of a text have a common distance to a sample of theirs. Samples are compared first.
 Where no sample near a place recurs, no long string that begins there can recur. The suffixes
 that are left are dealt into buckets by their leading bits, and one bucket is sorted at a time.
+Bounded suffixes are compared by 64-bit hashes of their bytes.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ COVER = (0, 1, 3, 9, 27, 49, 56, 61, 77, 81)
 PERIOD = 91
 #: Bits beyond counting that samples are compared by; a chance match only costs time.
 SPARE_BITS = 6
+#: The buckets are sorted in so many rounds; each round moves and keeps on disk only its own.
+ROUNDS = 2
 
 _SAMPLED = np.zeros(PERIOD, bool)
 _SAMPLED[list(COVER)] = True
@@ -71,9 +74,16 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         at = np.flatnonzero(inside & near[: len(inside)])
         return at, hashes[at]
 
+    def in_round(keys: np.ndarray, turn: int) -> np.ndarray:
+        return keys % np.uint64(ROUNDS) == turn
+
     def clean(block: TextBlock) -> Iterator[pa.RecordBatch]:
         at, keys = open_suffixes(block)
-        removed = covered(len(block.data), at[exact.marked(0, keys, block.marks[1], twice=True)], length)
+        again = np.zeros(len(keys), bool)
+        for turn, marks in enumerate(block.marks[1:]):
+            own = in_round(keys, turn)
+            again[own] = exact.marked(0, keys[own], marks, twice=True)
+        removed = covered(len(block.data), at[again], length)
         ends = np.concatenate([[0], np.cumsum(removed)])
         gone = ends[block.starts + block.sizes] - ends[block.starts]
         begins = np.concatenate([[0], np.cumsum(removed & ~np.concatenate([[False], removed[:-1]]))])
@@ -82,8 +92,16 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         yield pa.record_batch(columns, ["id", "n_bytes", "n_removed", "n_spans", "body"])
 
     ranks = written(samples.marks(blocks, lambda block: [_samples(block, reach)[1]]), f"{folder}/samples")
-    repeats = written(exact.marks(with_marks(blocks, ranks, 0), lambda block: [open_suffixes(block)[1]]), f"{folder}/repeats")
+    ranked = marked = with_marks(blocks, ranks, 0)
+    for turn in range(ROUNDS):
+
+        def bucket_keys(block: TextBlock, turn: int = turn) -> list[np.ndarray]:
+            keys = open_suffixes(block)[1]
+            return [keys[in_round(keys, turn)]]
+
+        repeats = written(exact.marks(ranked, bucket_keys), f"{folder}/repeats-{turn}")
+        marked = with_marks(marked, repeats, turn + 1)
     number = F.lit(0).cast("long")
     names = ("n_bytes", "n_removed", "n_spans")
     schema = docs.select(F.col(id_col).alias("id"), *(number.alias(n) for n in names), F.lit(b"").alias("body")).schema
-    return over_blocks(with_marks(with_marks(blocks, ranks, 0), repeats, 1), clean, schema)
+    return over_blocks(marked, clean, schema)
