@@ -12,7 +12,20 @@ from trendlake.operators.trends import nest_window
 from trendlake.plans.bronze_jobs import write_quarantine
 from trendlake.schemas import SILVER
 from trendlake.sources.compaction import compact_bronze_date
-from trendlake.sources.lake import land_bronze, overwrite_silver_dates, read_bronze, read_gold, read_silver, write_gold
+from trendlake.sources.feed import line_stream
+from trendlake.sources.lake import (
+    AVAILABLE_NOW,
+    bronze_sink,
+    gold_sink,
+    land_bronze,
+    overwrite_silver_dates,
+    read_bronze,
+    read_gold,
+    read_silver,
+    stream_bronze,
+    write_gold,
+)
+from trendlake.sources.layout import bronze_layout
 
 D = dt.date
 T = dt.datetime
@@ -60,14 +73,44 @@ def test_compaction_keeps_rows_and_other_dates(spark, scratch):
     for _ in range(3):  # several small writes, several files per folder
         land_bronze(df.where(F.col("value").isNull() | F.col("value").endswith("1")), root)
     before = sorted(map(tuple, read_bronze(spark, root).collect()), key=str)
-    day = f"{_local(root)}/ingest_date=2026-05-05"
-    other = sorted(glob.glob(f"{_local(root)}/ingest_date=2026-05-04/**/*.json", recursive=True))
+    folder = compact_bronze_date(spark, root, "2026-05-05")
+    assert len(glob.glob(f"{_local(folder)}/*.parquet")) == 1
+    assert sorted(map(tuple, read_bronze(spark, root).collect()), key=str) == before
+    later = spark.createDataFrame([("late", D(2026, 5, 5), "92"), ("new", D(2026, 5, 6), "1")], df.schema)
+    land_bronze(later, root)
+    after = sorted([*before, *map(tuple, later.collect())], key=str)
+    assert sorted(map(tuple, read_bronze(spark, root).collect()), key=str) == after
     compact_bronze_date(spark, root, "2026-05-05")
-    after = sorted(map(tuple, read_bronze(spark, root).collect()), key=str)
-    assert after == before
-    for folder in glob.glob(f"{day}/batch_key=*"):
-        assert len(glob.glob(f"{folder}/*.json")) == 1
-    assert sorted(glob.glob(f"{_local(root)}/ingest_date=2026-05-04/**/*.json", recursive=True)) == other
+    assert sorted(map(tuple, read_bronze(spark, root).collect()), key=str) == after
+    assert compact_bronze_date(spark, root, "2026-05-07") is None
+
+
+def test_streams_read_every_row_once_after_compaction(spark, scratch):
+    """On a lake that a streaming sink landed."""
+    lines = [f"line {i}" for i in range(2000)]
+    spark.createDataFrame([(v,) for v in lines], "value string").write.text(f"{scratch}/feed")
+    root = f"{scratch}/bronze"
+    landed = bronze_layout(line_stream(spark, "text", f"{scratch}/feed"))
+    bronze_sink(landed, root, f"{scratch}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    assert compact_bronze_date(spark, root, read_bronze(spark, root).first()["ingest_date"])
+    assert sorted(r.value for r in read_bronze(spark, root).collect()) == sorted(lines)
+    query = stream_bronze(spark, root).writeStream.format("memory").queryName("after_compaction")
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert sorted(r.value for r in spark.table("after_compaction").collect()) == sorted(lines)
+
+
+def test_a_large_gold_trigger_has_several_writers(spark, scratch):
+    spark.range(3000).write.parquet(f"{scratch}/numbers")
+    window = "named_struct('start', timestamp_seconds(id * 300), 'end', timestamp_seconds(id * 300 + 300)) as window"
+    stream = spark.readStream.schema("id long").parquet(f"{scratch}/numbers")
+    gold = stream.selectExpr(window, "concat('#t', id) as hashtags", "id + 1 as count", "'5m' as grain_size")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in streams that keep state
+    try:
+        gold_sink(gold, f"{scratch}/gold", f"{scratch}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(glob.glob(f"{_local(scratch)}/gold/grain_size=5m/*.parquet")) > 1
+    assert read_gold(spark, f"{scratch}/gold", "5m").count() == 3000
 
 
 def test_quarantine_holds_the_bad_lines(spark, scratch):

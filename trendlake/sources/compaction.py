@@ -1,8 +1,8 @@
 """Compaction of one landing date of a bronze lake.
 
-A live consumer writes a folder per batch, often with several small files. Compaction
-rewrites one date with a single file per batch folder, keeping the
-``ingest_date``/``batch_key`` layout, then swaps the date folder for the rewritten one.
+A live consumer writes a folder per batch, often with several small files. Compaction copies
+a date into a few large Parquet files beside the lake. The lake's own files stay where the
+streaming sink's log expects them, so streams go on reading every row exactly once.
 """
 
 from __future__ import annotations
@@ -10,43 +10,65 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trendlake.sources.lake import read_bronze_date
-from trendlake.sources.layout import cluster_bronze_for_write
+from trendlake.functions.layout import clock_from_batch_key
+from trendlake.schemas import BRONZE_LANDED
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def compacted_root(root: str) -> str:
+    return f"{root.rstrip('/')}_compacted"
 
 
-def compact_bronze_date(spark: SparkSession, root: str, date: dt.date | str) -> str:
-    """Rewrite ``root/ingest_date=<date>`` into one file per batch folder.
+def batch_clock() -> Column:
+    """The landing batch's clock; rows without a readable one count as the earliest."""
+    return F.coalesce(clock_from_batch_key(F.col("batch_key")), F.lit(0).cast("long"))
 
-    The new files are written to a hidden staging folder first (names starting with
-    ``_`` are invisible to readers), so nothing changes until the swap. The swap renames
-    the old folder away, then the staged one into place: a directory rename is atomic
-    on HDFS and local file systems, leaving only the short gap between the two renames.
-    The old files are kept in a hidden folder whose path is returned.
+
+def published(spark: SparkSession, root: str) -> dict[str, tuple[int, str]]:
+    """For each compacted date, the last batch clock it holds and the folder of its files.
+
+    A folder counts from the moment its success marker exists, which is one small file
+    that Spark writes last, so readers switch from the old files to the new ones at once.
     """
-    day = dt.date.fromisoformat(str(date))
-    run = uuid.uuid4().hex
-    staging = f"{root}/_compaction-{run}"
-    rows = read_bronze_date(spark, root, day.isoformat())
-    (
-        cluster_bronze_for_write(rows)
-        .select("value", "batch_key")
-        .write.partitionBy("batch_key")
-        .json(f"{staging}/ingest_date={day.isoformat()}")
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{compacted_root(root)}/ingest_date=*/up_to=*/_SUCCESS")
+    markers = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    newest: dict[str, tuple[int, str]] = {}
+    for marker in markers:
+        folder = marker.getPath().getParent()
+        clock = int(folder.getName().removeprefix("up_to=").split("-")[0])
+        day = folder.getParent().getName().removeprefix("ingest_date=")
+        newest[day] = max(newest.get(day, (-1, "")), (clock, folder.toString()))
+    return newest
+
+
+def with_compacted(spark: SparkSession, root: str, live: DataFrame) -> DataFrame:
+    """``live`` bronze with its compacted batches read from their large files instead."""
+    dates = published(spark, root)
+    if not dates:
+        return live
+    up_to = F.create_map(*(F.lit(x) for day, (clock, _) in dates.items() for x in (dt.date.fromisoformat(day), clock)))
+    newer = live.where(batch_clock() > F.coalesce(up_to[F.col("ingest_date")], F.lit(-1)))
+    reader = spark.read.schema(BRONZE_LANDED).option("basePath", compacted_root(root))
+    return newer.select("value", "ingest_date", "batch_key").union(
+        reader.parquet(*(folder for _, folder in dates.values())).select("value", "ingest_date", "batch_key")
     )
-    live, fs = _fs(spark, f"{root}/ingest_date={day.isoformat()}")
-    staged, _ = _fs(spark, f"{staging}/ingest_date={day.isoformat()}")
-    retired, _ = _fs(spark, f"{root}/_replaced-{run}")
-    fs.mkdirs(retired)
-    if fs.exists(live) and not fs.rename(live, retired.suffix(f"/ingest_date={day.isoformat()}")):
-        raise OSError(f"could not move {live} aside")
-    if not fs.rename(staged, live):
-        raise OSError(f"could not move {staged} into place")
-    return retired.toString()
+
+
+def compact_bronze_date(spark: SparkSession, root: str, date: dt.date | str) -> str | None:
+    """Copies all batches that landed on ``date`` so far into a few large files.
+
+    The number of files follows from their size. Batches that land later are read from
+    the lake until the date is compacted again. Returns the new folder, or ``None`` if
+    nothing landed on that date.
+    """
+    from trendlake.sources.lake import read_bronze_date
+
+    day = dt.date.fromisoformat(str(date)).isoformat()
+    rows = read_bronze_date(spark, root, day)
+    last = rows.agg(F.max(batch_clock())).first()[0]
+    if last is None:
+        return None
+    folder = f"{compacted_root(root)}/ingest_date={day}/up_to={last}-{uuid.uuid4().hex}"
+    rows.where(batch_clock() <= last).select("value", "batch_key").hint("rebalance").write.parquet(folder)
+    return folder

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendlake.schemas import BRONZE, BRONZE_LANDED, GOLD, SILVER, SILVER_COLUMNS
+from trendlake.sources.compaction import with_compacted
 from trendlake.sources.layout import cluster_bronze_for_write, cluster_for_write
 
 # Default cadences: one-second landing batches, and gold once a minute.
@@ -40,21 +41,20 @@ def land_bronze(df: DataFrame, root: str, mode: str = "append", files_per_batch:
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Batch read of a bronze lake with its folder columns, typed by declaration."""
-    return spark.read.schema(BRONZE_LANDED).json(root)
+    """Batch read of a bronze lake with its folder columns, typed by declaration.
+
+    Compacted dates are read from their large files.
+    """
+    return with_compacted(spark, root, spark.read.schema(BRONZE_LANDED).json(root))
 
 
 def read_bronze_date(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """Batch read of one landing date, listing only that date's batch folders.
+    """Batch read of one landing date.
 
-    Partition pruning filters after listing the whole root; naming the date folder with
-    the root as ``basePath`` avoids listing the other dates at all.
+    The whole root is read and pruned, so that files a streaming sink has not committed
+    stay invisible, as its log lies in the root.
     """
-    return (
-        spark.read.schema(BRONZE_LANDED)
-        .option("basePath", root)
-        .json(f"{root}/ingest_date={day}")
-    )
+    return read_bronze(spark, root).where(F.col("ingest_date") == F.lit(day).cast("date"))
 
 
 def stream_bronze(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def bronze_sink(
     An empty micro-batch writes no file.
     """
     writer = (
-        cluster_bronze_for_write(landed.select("value", "ingest_date", "batch_key"), files_per_batch=1)
+        cluster_bronze_for_write(landed.select("value", "ingest_date", "batch_key"))
         .writeStream.format("json")
         .outputMode("append")
         .partitionBy("ingest_date", "batch_key")
@@ -148,10 +148,15 @@ def gold_sink(
     checkpoint: str,
     trigger: dict[str, Any] | None = GOLD_TRIGGER,
     output_mode: str = "append",
+    files_per_key: int = 8,
 ) -> StreamingQuery:
-    """Append finished windows partitioned by ``grain_size``, one writer per grain."""
+    """Append finished windows partitioned by ``grain_size``.
+
+    Each grain is spread over ``files_per_key`` writers: stateful streams run without
+    adaptive execution, which could split a large grain by itself.
+    """
     writer = (
-        cluster_for_write(gold.select("window", "hashtags", "count", "grain_size"), "grain_size")
+        cluster_for_write(gold.select("window", "hashtags", "count", "grain_size"), "grain_size", files_per_key)
         .writeStream.format("parquet")
         .outputMode(output_mode)
         .partitionBy("grain_size")

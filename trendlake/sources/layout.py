@@ -43,7 +43,7 @@ def cluster_bronze_for_write(df: DataFrame, files_per_batch: int | None = None)
     task where it fits, adaptive execution sizes tasks by bytes and splits a batch too
     large for one task, so a hot landing batch never sits on a single writer. With
     ``files_per_batch`` each batch is instead hashed into exactly that many files over
-    the session's shuffle width, which suits streams (no adaptive execution there).
+    the session's shuffle width.
     """
     keys = [F.col("ingest_date"), F.col("batch_key")]
     if files_per_batch is None:
