@@ -199,7 +199,7 @@ def top_peaks(gold_rows, k=10):
 def keyword_match(text, terms):
     if text is None:
         return False
-    tokens = set(re.findall(r"[^\W]+", text.lower()))
+    tokens = {w.lower() for w in re.findall(r"[^\W]+", text)}
     tags = {t.lower() for t in TAG.findall(text)}
     return any(all((w in tags) if w.startswith("#") else (w in tokens) for w in words) for words in terms)
 

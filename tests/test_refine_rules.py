@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.eventtime import epoch_ms, epoch_ms_to_date, epoch_ms_to_timestamp
 from trendlake.functions.tags import extract_hashtags
-from trendlake.operators.refine import parse_post_fields, project_silver
+from trendlake.operators.keywords import keyword_hits
+from trendlake.operators.refine import parse_post_fields, project_silver, with_post_fields
 
 D = dt.date
 
@@ -158,3 +159,16 @@ def test_encoded_lines_parse_back_to_the_row(spark):
         assert list(parsed) == ["timestamp_ms", "created_at", "text", "location", "hashtags"]
         assert (parsed["timestamp_ms"], parsed["created_at"], parsed["text"], parsed["location"], parsed["hashtags"]) == (
             row[0], row[1].isoformat() if row[1] else None, row[2], row[3], row[4])
+
+
+def test_only_whole_json_objects_have_fields(spark):
+    """Made-up lines: single quotes and text after the object are not JSON."""
+    lines = ['{"text":"#aa x"} trailing', "{'text':'#single'}", '{"text":"#aa"} \t\r\n', '{"text":"#aa"}{"text":"#bb"}']
+    rows = with_post_fields(spark.createDataFrame([(v,) for v in lines], "value string")).collect()
+    assert [r.text for r in rows] == [None, None, "#aa", "#aa"]
+
+
+def test_a_word_matches_itself_in_any_script(spark):
+    posts = spark.createDataFrame([(1, "Merhaba İstanbul!"), (2, "istanbul")], "row_key long, post_text string")
+    lists = spark.createDataFrame([(7, "İstanbul")], "list_id long, keywords string")
+    assert [tuple(r) for r in keyword_hits(posts, lists).collect()] == [(1, 7)]

@@ -15,8 +15,12 @@ WORD_TOKEN_PATTERN = r"[\p{L}\p{Nd}_]+"
 
 
 def word_tokens(text: Column) -> Column:
-    """Distinct lower-cased word tokens of the text."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD_TOKEN_PATTERN), 0))
+    """Distinct word tokens of the text, each lower-cased after the split.
+
+    Lower-casing can add combining marks, which would cut a token (``İstanbul``).
+    """
+    tokens = F.regexp_extract_all(text, F.lit(WORD_TOKEN_PATTERN), 0)
+    return F.array_distinct(F.transform(tokens, lambda t: F.lower(t)))
 
 
 def tag_tokens(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import Column, functions as F, types as T
 from trendlake.schemas import POST
 
 CORRUPT = "_corrupt"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 # The post leaves plus the reader's corrupt-record slot.
 POST_WITH_CORRUPT = T.StructType(POST.fields + [T.StructField(CORRUPT, T.StringType())])
@@ -27,7 +27,7 @@ def parse_post(value: Column) -> Column:
 
 
 def is_malformed(value: Column, corrupt: Column) -> Column:
-    """True when the line is not a JSON object at all (cut off, or not JSON).
+    """True when the line is not a JSON object at all (cut off, not JSON, or followed by other text).
 
     ``corrupt`` is the slot of ``parse_post``; it is also set by a mere type mismatch,
     so only those rare rows are parsed a second time, with an all-string schema, to tell
@@ -35,7 +35,8 @@ def is_malformed(value: Column, corrupt: Column) -> Column:
     out of its condition, so well-formed rows are parsed once.
     """
     probe = F.from_json(value, _SYNTAX_PROBE, _JSON_OPTIONS)[CORRUPT].isNotNull()
-    return F.when(corrupt.isNotNull(), probe).otherwise(F.lit(False))
+    closed = F.endswith(F.rtrim(value, F.lit(" \t\r\n")), F.lit("}"))
+    return F.when(corrupt.isNotNull(), probe | ~closed).otherwise(~closed)
 
 
 def post_text(full_text: Column, text: Column) -> Column:

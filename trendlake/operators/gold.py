@@ -133,3 +133,16 @@ def window_count_quantiles(gold_5m: DataFrame, accuracy: int = 10_000) -> DataFr
         F.count(F.lit(1)).alias("n_windows"),
         F.percentile_approx("count", [0.5, 0.9], accuracy).alias("_p"),
     ).select("hashtags", "n_windows", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
+
+
+def tag_bursts(gold: DataFrame, multiple: float = 3.0, grain: str = "5m") -> DataFrame:
+    """Windows in which a tag's count exceeds ``multiple`` times its median window count.
+
+    Windows without a row do not count as zero; of repeated rows the largest count holds.
+    """
+    counts = gold.where(F.col("grain_size") == grain).groupBy("hashtags", F.col("window.start").alias("window_start"))
+    counts = counts.agg(F.max("count").alias("count"))
+    medians = counts.groupBy("hashtags").agg(F.median("count").alias("median_count"))
+    bursts = counts.join(medians, "hashtags").where(F.col("count") > F.lit(multiple) * F.col("median_count"))
+    end = F.timestamp_millis(F.unix_millis("window_start") + F.lit(grain_ms(grain)))
+    return bursts.select("hashtags", "window_start", end.alias("window_end"), "count", "median_count")

@@ -2,9 +2,9 @@
 
 Terms are exploded into one row per (list, term, word); post texts into one row per
 distinct matchable token. An equi-join on the word finds, per post and term, how many of
-the term's words occur; a term matches when all do. The term side is broadcast when its
-size is checked to be small, and joined with a shuffle otherwise (adaptive execution
-splits a hot word's partition). No pairs of posts and terms are ever enumerated.
+the term's words occur; a term matches when all do. Spark broadcasts the term side while
+its size allows that, and shuffles both sides otherwise (adaptive execution splits a hot
+word's partition). No pairs of posts and terms are ever enumerated.
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from trendlake.operators.reports import DEFAULT_K, top_per_group
 from trendlake.operators.trends import grain_ms
 from trendlake.functions.eventtime import epoch_ms_to_window_start_ms
 
-# Largest number of (list, term, word) rows shipped whole to every task.
-MAX_BROADCAST_TERM_WORDS = 200_000
-
 
 def term_words(track_lists: DataFrame) -> DataFrame:
     """One row per distinct word of each non-empty term: list_id, term_id, word, n_words."""
@@ -36,10 +33,6 @@ def term_words(track_lists: DataFrame) -> DataFrame:
     return words.select("list_id", "term_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
 
 
-def _maybe_broadcast(words: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(words) if words.count() <= limit else words
-
-
 def keyed_lines(bronze: DataFrame) -> DataFrame:
     """Bronze rows with a ``row_key``.
 
@@ -49,11 +42,12 @@ def keyed_lines(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("row_key", F.monotonically_increasing_id())
 
 
-def keyed_posts(keyed: DataFrame) -> DataFrame:
-    """Keyed bronze rows with their post text and event time."""
+def keyed_posts(keyed: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Keyed bronze rows with their post text and event time, and the columns in ``carry``."""
     fields = with_post_fields(keyed)
     return fields.select(
         "row_key",
+        *(carry or []),
         F.coalesce(F.col("full_text"), F.col("text")).alias("post_text"),
         epoch_ms(F.col("timestamp_ms")).alias("event_ms"),
     )
@@ -63,7 +57,6 @@ def keyword_hits(
     posts: DataFrame,
     track_lists: DataFrame,
     carry: list[str] | None = None,
-    broadcast_limit: int = MAX_BROADCAST_TERM_WORDS,
 ) -> DataFrame:
     """Distinct (row_key, list_id, *carry) of posts matching at least one term of a list.
 
@@ -73,7 +66,7 @@ def keyword_hits(
     words that match some term survive the join, so little is shuffled.
     """
     carry = list(carry or [])
-    words = _maybe_broadcast(term_words(track_lists), broadcast_limit)
+    words = term_words(track_lists)
     tokens = posts.where(F.col("post_text").isNotNull()).select(
         "row_key", *carry, F.explode(match_tokens(F.col("post_text"))).alias("word")
     )
@@ -85,10 +78,20 @@ def keyword_hits(
 
 def filter_keywords(bronze: DataFrame, track_lists: DataFrame) -> DataFrame:
     """(list_id, value) for every bronze row a list matches; repeated rows repeat."""
-    keyed = keyed_lines(bronze)
-    hits = keyword_hits(keyed_posts(keyed), track_lists)
-    # The raw lines are joined back without parsing them a second time.
-    return hits.join(keyed.select("row_key", "value"), "row_key").select("list_id", "value")
+    posts = keyed_posts(keyed_lines(bronze), carry=["value"])
+    # The raw lines ride along with the matched words, so unmatched lines never move.
+    return keyword_hits(posts, track_lists, carry=["value"]).select("list_id", "value")
+
+
+def list_overlap(bronze: DataFrame, track_lists: DataFrame) -> DataFrame:
+    """Per list (all lists, zeros included): matched rows, and those another list matches too."""
+    hits = keyword_hits(keyed_posts(keyed_lines(bronze)), track_lists)
+    rows = hits.groupBy("row_key").agg(F.collect_set("list_id").alias("lists"))
+    per_list = rows.select((F.size("lists") > 1).alias("shared"), F.explode("lists").alias("list_id")).groupBy("list_id").agg(
+        F.count(F.lit(1)).alias("matched_rows"), F.count_if("shared").alias("shared_rows")
+    )
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("matched_rows", "shared_rows")]
+    return track_lists.select("list_id").distinct().join(per_list, "list_id", "left").select("list_id", *counts)
 
 
 def match_counts(bronze: DataFrame, track_lists: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from trendlake.functions.posts import post_text
 from trendlake.functions.tags import extract_hashtags
 from trendlake.operators.refine import with_post_fields
 from trendlake.operators.trends import grain_ms
+from trendlake.workspace import new_run_folder
 
 DEFAULT_DELAY_MS = 300_000
 CLOCK_BUCKET_MS = 3_600_000
@@ -55,6 +56,14 @@ def batch_occurrences(bronze: DataFrame, grain: str = "5m") -> DataFrame:
     ).withColumn("clock", clock_from_batch_key(F.col("batch_key")))
 
 
+def stored_occurrences(bronze: DataFrame, grain: str = "5m") -> DataFrame:
+    """``batch_occurrences`` written once, as the replay reads it several times."""
+    path = f"{new_run_folder(bronze.sparkSession, 'replay')}/occurrences"
+    occurrences = batch_occurrences(bronze, grain)
+    occurrences.write.parquet(path)
+    return bronze.sparkSession.read.schema(occurrences.schema).parquet(path)
+
+
 def batch_watermarks(occurrences: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
     """Per batch: ``watermark`` before it (null before any tagged post) and its own max.
 
@@ -68,7 +77,7 @@ def batch_watermarks(occurrences: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -
     # One row per hour of landing time: the ordered scan over it is small at any scale.
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = bucket_max.select("bucket", F.max("m").over(earlier).alias("before_bucket"))
-    joined = bucketed.join(F.broadcast(prefix), "bucket")
+    joined = bucketed.join(prefix, "bucket")
     seen = F.greatest(F.col("before_bucket"), F.col("before_in_bucket"))
     return joined.select("batch_key", "batch_max", (seen - F.lit(delay_ms)).alias("watermark"))
 
@@ -93,7 +102,7 @@ def final_watermark(occurrences: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) ->
 def replay_gold(bronze: DataFrame, grain: str = "5m", delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
     """Gold as an append-mode watermarked stream would write it from landed batches."""
     size = grain_ms(grain)
-    occ = batch_occurrences(bronze, grain)
+    occ = stored_occurrences(bronze, grain)
     marked = _with_watermarks(occ, delay_ms)
     window_end = F.col("start_ms") + F.lit(size)
     kept = marked.where(F.col("watermark").isNull() | (window_end > F.col("watermark")))
@@ -112,7 +121,7 @@ def watermark_drops(bronze: DataFrame, grain: str = "5m", delay_ms: int = DEFAUL
     """Per landing date: timed occurrences, those the watermark drops, and how far the
     furthest dropped one was behind it."""
     size = grain_ms(grain)
-    marked = _with_watermarks(batch_occurrences(bronze, grain), delay_ms)
+    marked = _with_watermarks(stored_occurrences(bronze, grain), delay_ms)
     dropped = F.col("watermark").isNotNull() & (F.col("start_ms") + F.lit(size) <= F.col("watermark"))
     return marked.groupBy("ingest_date").agg(
         F.sum("n").cast("long").alias("occurrences"),
@@ -125,7 +134,7 @@ def late_tag_share(bronze: DataFrame, grain: str = "5m", delay_ms: int = DEFAULT
     """Per tag: timed occurrences, those a watermark drops in landing order, and the
     dropped share, which shows the trends a live gold under-counts."""
     size = grain_ms(grain)
-    marked = _with_watermarks(batch_occurrences(bronze, grain), delay_ms)
+    marked = _with_watermarks(stored_occurrences(bronze, grain), delay_ms)
     dropped = F.col("watermark").isNotNull() & (F.col("start_ms") + F.lit(size) <= F.col("watermark"))
     per_tag = marked.groupBy("hashtags").agg(
         F.sum("n").cast("long").alias("occurrences"),

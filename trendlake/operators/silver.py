@@ -33,8 +33,9 @@ def first_seen(silver: DataFrame, grain: str = "5m") -> DataFrame:
 def tag_timeline(silver: DataFrame, tag: str, grain: str = "5m") -> DataFrame:
     """One tag's window counts from its first to its last window, zero-filled.
 
-    Only the tag's occurrences are counted; the window range is generated from their
-    first and last window, one row per window of the span.
+    Only the tag's occurrences are counted. The span between the first and the last
+    window is first cut into stretches of a day (for 5-minute windows), which are dealt
+    over tasks and only there filled with windows, as one odd time can make it very long.
     """
     size = grain_ms(grain)
     occ = tag_occurrences(silver).where(F.col("hashtags") == F.lit(tag))
@@ -42,7 +43,10 @@ def tag_timeline(silver: DataFrame, tag: str, grain: str = "5m") -> DataFrame:
         F.count(F.lit(1)).alias("count")
     )
     span = counts.agg(F.min("start_ms").alias("lo"), F.max("start_ms").alias("hi")).where(F.col("lo").isNotNull())
-    windows = span.select(F.explode(F.sequence("lo", "hi", F.lit(size).cast("long"))).alias("start_ms"))
+    step, stretch = F.lit(size).cast("long"), F.lit(288 * size).cast("long")
+    stretches = span.select("hi", F.explode(F.sequence("lo", "hi", stretch)).alias("from_ms")).repartition("from_ms")
+    last = F.least(F.col("hi"), F.col("from_ms") + stretch - step)
+    windows = stretches.select(F.explode(F.sequence("from_ms", last, step)).alias("start_ms"))
     filled = windows.join(counts, "start_ms", "left")
     return filled.select(
         ms_to_timestamp(F.col("start_ms")).alias("window_start"),
@@ -149,19 +153,24 @@ def tag_velocity(silver: DataFrame, grain: str = "5m") -> DataFrame:
     """Per tag and window holding it: its count, the count in the window just before
     (0 when the tag was absent), and the change, the rise that marks a new trend.
 
-    The previous window is found by an equi-join on (tag, start - window length) of the
-    aggregated counts, so no ordering of a tag's windows in one task is needed.
+    Each count is given to its own window and, as the previous count, to the next one, so
+    one grouping suffices.
     """
     size = grain_ms(grain)
     occ = tag_occurrences(silver)
     counts = occ.groupBy(epoch_ms_to_window_start_ms(F.col("event_ms"), size).alias("start_ms"), "hashtags").agg(
         F.count(F.lit(1)).alias("count")
     )
-    before = counts.select(
-        (F.col("start_ms") + F.lit(size)).alias("start_ms"), "hashtags", F.col("count").alias("previous_count")
+    zero = F.lit(0).cast("long")
+    own = F.struct("start_ms", F.col("count").alias("count"), zero.alias("previous"))
+    following = F.struct((F.col("start_ms") + F.lit(size)).alias("start_ms"), zero.alias("count"), F.col("count").alias("previous"))
+    joined = (
+        counts.select("hashtags", F.inline(F.array(own, following)))
+        .groupBy("start_ms", "hashtags")
+        .agg(F.sum("count").alias("count"), F.sum("previous").alias("previous_count"))
+        .where("count > 0")
     )
-    joined = counts.join(before, ["start_ms", "hashtags"], "left")
-    previous = F.coalesce(F.col("previous_count"), F.lit(0)).cast("long")
+    previous = F.col("previous_count")
     return joined.select(
         ms_to_timestamp(F.col("start_ms")).alias("window_start"),
         ms_to_timestamp(F.col("start_ms") + F.lit(size)).alias("window_end"),
@@ -170,3 +179,19 @@ def tag_velocity(silver: DataFrame, grain: str = "5m") -> DataFrame:
         previous.alias("previous_count"),
         (F.col("count") - previous).alias("change"),
     )
+
+
+def location_top_tags(silver: DataFrame, k: int = DEFAULT_K, grain: str = "5m") -> DataFrame:
+    """Per author location, the k tags with the highest window count among its posts.
+
+    Locations are compared in lower case with white space folded; posts without one are
+    ignored.
+    """
+    place = F.trim(F.regexp_replace(F.lower(F.col("location")), r"[ \t\r\n]+", " "))
+    posts = silver.select(place.alias("place"), epoch_ms(F.col("timestamp_ms")).alias("ms"), F.explode(split_tags_csv(F.col("hashtags"))).alias("hashtags"))
+    counts = posts.where((F.col("place") != "") & F.col("ms").isNotNull()).groupBy(
+        "place", epoch_ms_to_window_start_ms(F.col("ms"), grain_ms(grain)).alias("start_ms"), "hashtags"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    peaks = counts.groupBy("place", "hashtags").agg(F.max("n").alias("counts"))
+    ranked = top_per_group(peaks, ["place"], "counts", k)
+    return ranked.select(F.col("place").alias("location"), F.col("rank").cast("int"), "hashtags", "counts")

@@ -149,3 +149,8 @@ def watermark_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
 def late_tag_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per tag, the share of its occurrences a 5-minute watermark drops in landing order."""
     return replay_late_tag_share(bronze_table(spark, folder))
+
+
+def list_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per track list, its matched posts and those that another list matches too."""
+    return keywords.list_overlap(bronze_table(spark, folder).select("value"), track_lists_table(spark, folder))

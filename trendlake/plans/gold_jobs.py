@@ -87,3 +87,8 @@ def rollup_gold_hourly(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{new_run_folder(spark, 'rollup_gold')}/gold_rollup"
     write_gold(nest_window(hourly), root, mode="append")
     return flatten_window(read_gold(spark, root, "1h"))
+
+
+def tag_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5-minute windows in which a tag exceeds three times its median count."""
+    return ops.tag_bursts(gold_table(spark, folder))

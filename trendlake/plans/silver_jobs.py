@@ -108,3 +108,8 @@ def silver_quality_by_date(spark: SparkSession, folder: str) -> DataFrame:
 def tag_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Each tag's 5-minute count beside the previous window's, and the rise between them."""
     return ops.tag_velocity(silver_table(spark, folder))
+
+
+def location_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """What is trending where: the ten tags with the highest 5-minute peak per author location."""
+    return ops.location_top_tags(silver_table(spark, folder))
