@@ -42,6 +42,11 @@ def test_packing_holds_every_id_once(docs, texts):
     assert used / (256 * len(by_sequence)) > 0.99
 
 
+def test_endless_white_space_is_tokenised():
+    ids = packing.token_ids("a" + " " * 2_000_000 + "b")
+    assert packing.tokenizer().decode(ids[:-1].tolist()) == "a" + " " * 2_000_000 + "b" and ids[-1] == packing.END_ID
+
+
 def test_tightest_open_sequence_wins():
     still_open = packing.OpenSequences(10)
     for number, room in enumerate((9, 4, 6, 4, 10)):

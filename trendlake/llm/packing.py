@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from trendlake.llm.staging import written
 from trendlake.workspace import new_run_folder
@@ -33,15 +34,33 @@ END_ID = 1
 PIECES_PER_TASK = 100_000
 
 
+def _vocabulary(folder: str | None, kind: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}")
+
+
 @functools.cache
 def tokenizer(folder: str | None = None) -> tiktoken.Encoding:
     """The byte-level BPE of 50,257 ids in ``folder`` (default: TOKENIZER_DIR of the process)."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as lines:
+    with open(_vocabulary(folder, "tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@functools.cache
+def patient_tokenizer(folder: str | None = None) -> Tokenizer:
+    """The same BPE in a slower form that takes texts of any shape."""
+    return Tokenizer.from_file(_vocabulary(folder, "json"))
+
+
+def token_ids(text: str, folder: str | None = None) -> np.ndarray:
+    """The ids of ``text``, and the id that ends a document."""
+    try:
+        ids = tokenizer(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # about a million white-space characters in a row exhaust its pattern search
+        ids = patient_tokenizer(folder).encode(text, add_special_tokens=False).ids
+    return np.append(ids, END_ID).astype("<u4")
+
+
 class OpenSequences:
     """A segment tree over free room: finds the open sequence with the least room that suffices."""
 
@@ -82,11 +101,10 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, size: int, folder:
     schema = texts.select("id", *(F.lit(0).cast("long").alias(n) for n in names)).schema
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(tokenizer(folder).encode_to_numpy, allowed_special="all")
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encode(text.as_py()), END_ID).astype("<u4")
+                ids = token_ids(text.as_py(), folder)
                 for start in range(0, len(ids), size):
                     piece = ids[start : start + size]
                     rows.append(row)
