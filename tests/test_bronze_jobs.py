@@ -10,6 +10,7 @@ import pytest
 
 from tests import brute_force as bf
 from tests.helpers import assert_same_rows, rows_of
+from trendlake.operators.bronze import dedupe_posts
 from trendlake.operators.glued import split_objects
 from trendlake.plans import bronze_jobs
 
@@ -183,3 +184,37 @@ def test_top_hashtags_per_track_list(spark, bronze):
         for rank, (tag, n) in enumerate(sorted(peaks.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10], 1):
             expected[(lid, rank, tag, n)] += 1
     assert_same_rows(expected, rows_of(bronze_jobs.top_hashtags_per_track_list(spark, folder).collect()), "per list")
+
+
+def test_author_reach(spark, bronze):
+    folder, rows = bronze
+    posts = collections.defaultdict(collections.Counter)
+    for v, _, _ in rows:
+        obj = bf.first_object(v)
+        user = obj.get("user") if obj else None
+        author = user.get("id") if isinstance(user, dict) else None
+        if author is not None:
+            for tag in set(bf.TAG.findall(bf.post_text(obj))):
+                posts[tag][str(author)] += 1
+    expected = collections.Counter()
+    for tag, authors in posts.items():
+        top, n = min(authors.items(), key=lambda kv: (-kv[1], kv[0].encode()))
+        expected[(tag, sum(authors.values()), len(authors), top, n)] += 1
+    assert_same_rows(expected, rows_of(bronze_jobs.tag_author_reach(spark, folder).collect()), "author reach")
+
+
+def test_trailing_text_is_no_post(spark):
+    """Made-up lines: an object followed by other text, and one in single quotes."""
+    lines = ['{"id":9} trailing', "{'id':8}", '{"id":7} ', '{"id":6}{"id":5}']
+    landed = spark.createDataFrame([(v, None, "1") for v in lines], "value string, ingest_date date, batch_key string")
+    assert {r.post_id for r in dedupe_posts(landed).collect()} == {7, 6}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_live_feed_to_gold(spark, data_root, scale):
+    from trendlake.plans import stream_jobs
+
+    folder = _folder(data_root, scale)
+    lines = duckdb.sql(f"select line, null, null from '{folder}/feed_lines.parquet'").fetchall()
+    expected = collections.Counter(bf.closed_gold(lines))
+    assert_same_rows(expected, rows_of(stream_jobs.live_feed_to_gold(spark, folder).collect()), "live gold")

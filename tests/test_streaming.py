@@ -152,3 +152,32 @@ def test_refine_resumes_without_loss_or_repeats(spark, scratch):
     run()
     got = sorted((r.timestamp_ms or "", r.hashtags) for r in read_silver(spark, silver).collect())
     assert got == sorted([(_ms(1), "#aa"), ("", ""), (_ms(2), "#bb"), ("", "")])
+
+
+def test_live_lake_takes_new_lines_and_restarts(spark, scratch):
+    """Three streams at once; lines that arrive while they run, and after a stop, reach gold."""
+    from trendlake.plans.stream_jobs import drain_and_stop, run_live_lake
+    from trendlake.workspace import LakeLayout
+
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    lake = LakeLayout(f"{scratch}/lake")
+
+    def arrive(name, minute, tag):
+        with open(f"{feed}/{name}.txt", "w", encoding="utf-8") as fh:
+            fh.write(f'{{"timestamp_ms":"{_ms(minute)}","text":"{tag}"}}\n')
+
+    def start():
+        return run_live_lake(spark, line_stream(spark, "text", feed), lake, gold_trigger=None)
+
+    arrive("a", 0, "#aa #aa")
+    streams = start()
+    for stream in streams:
+        stream.processAllAvailable()
+    assert all(stream.isActive for stream in streams)
+    arrive("b", 12, "#bb")
+    drain_and_stop(streams)
+    arrive("c", 30, "#cc")
+    drain_and_stop(start())
+    assert {(r.hashtags, r["count"]) for r in spark.read.parquet(lake.gold()).collect()} == {("#aa", 2), ("#bb", 1)}
+    assert spark.read.parquet(lake.silver).count() == 3

@@ -26,6 +26,14 @@ def parse_post(value: Column) -> Column:
     return F.from_json(value, POST_WITH_CORRUPT, _JSON_OPTIONS)
 
 
+def ends_as_object(value: Column) -> Column:
+    """Whether nothing but white space follows the last closing brace.
+
+    The JSON reader ignores what follows the first object, so this is tested on the text.
+    """
+    return F.endswith(F.rtrim(value, F.lit(" \t\r\n")), F.lit("}"))
+
+
 def is_malformed(value: Column, corrupt: Column) -> Column:
     """True when the line is not a JSON object at all (cut off, not JSON, or followed by other text).
 
@@ -35,7 +43,7 @@ def is_malformed(value: Column, corrupt: Column) -> Column:
     out of its condition, so well-formed rows are parsed once.
     """
     probe = F.from_json(value, _SYNTAX_PROBE, _JSON_OPTIONS)[CORRUPT].isNotNull()
-    closed = F.endswith(F.rtrim(value, F.lit(" \t\r\n")), F.lit("}"))
+    closed = ends_as_object(value)
     return F.when(corrupt.isNotNull(), probe | ~closed).otherwise(~closed)
 
 

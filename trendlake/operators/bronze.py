@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from trendlake.functions.eventtime import epoch_ms
 from trendlake.functions.layout import clock_from_batch_key
+from trendlake.functions.posts import ends_as_object, post_text
+from trendlake.functions.tags import extract_hashtags
+from trendlake.operators.refine import with_post_fields
 
 LATE_AFTER_MS = 300_000
 
@@ -20,6 +23,7 @@ _PROBE = T.StructType(
         T.StructField("_corrupt", T.StringType()),
     ]
 )
+_STRICT = {"allowSingleQuotes": "false"}
 _ID = T.StructType([T.StructField("id", T.LongType())])
 
 STATUSES = ("null", "not_json", "not_post", "bad_time", "ok")
@@ -33,13 +37,12 @@ def line_status(value: F.Column) -> F.Column:
     has no non-null ``text``, ``extended_tweet`` or ``timestamp_ms``. ``bad_time``: no
     valid epoch-millisecond ``timestamp_ms``. ``ok``: a usable post.
     """
-    probe = F.from_json(value, _PROBE, {"columnNameOfCorruptRecord": "_corrupt"})
+    probe = F.from_json(value, _PROBE, {"columnNameOfCorruptRecord": "_corrupt", **_STRICT})
     # Objects back to back always end with '}': anything else trailing the first object
     # (which the JSON reader ignores) makes the line not JSON.
-    ends_as_object = value.rlike(r"\}[ \t\n\r]*\z")
     return (
         F.when(value.isNull(), F.lit("null"))
-        .when(probe.isNull() | probe["_corrupt"].isNotNull() | ~ends_as_object, F.lit("not_json"))
+        .when(probe.isNull() | probe["_corrupt"].isNotNull() | ~ends_as_object(value), F.lit("not_json"))
         .when(
             probe["timestamp_ms"].isNull() & probe["text"].isNull() & probe["extended_tweet"].isNull(),
             F.lit("not_post"),
@@ -65,8 +68,8 @@ def dedupe_posts(bronze: DataFrame) -> DataFrame:
     The earliest is the smallest batch clock, then the smallest value. ``min`` over a
     struct is a two-phase aggregate, so a post delivered many times is folded map-side.
     """
-    ids = bronze.select(
-        F.from_json(F.col("value"), _ID)["id"].alias("post_id"),
+    ids = bronze.where(ends_as_object(F.col("value"))).select(
+        F.from_json(F.col("value"), _ID, _STRICT)["id"].alias("post_id"),
         clock_from_batch_key(F.col("batch_key")).alias("clock"),
         "value",
         "ingest_date",
@@ -78,8 +81,8 @@ def dedupe_posts(bronze: DataFrame) -> DataFrame:
 
 def arrival_lag(bronze: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Per landing date: posts, posts later than ``late_after_ms``, and the lag range."""
-    probe = F.from_json(F.col("value"), _PROBE)
-    posts = bronze.select(
+    probe = F.from_json(F.col("value"), _PROBE, _STRICT)
+    posts = bronze.where(ends_as_object(F.col("value"))).select(
         "ingest_date",
         (clock_from_batch_key(F.col("batch_key")) - epoch_ms(probe["timestamp_ms"])).alias("lag_ms"),
     ).where(F.col("lag_ms").isNotNull())
@@ -108,3 +111,17 @@ def partition_profile(bronze: DataFrame) -> DataFrame:
         F.sum("nulls").cast("long").alias("null_values"),
         F.coalesce(F.sum("chars"), F.lit(0)).cast("long").alias("total_chars"),
     )
+
+
+def author_reach(bronze: DataFrame) -> DataFrame:
+    """Per tag: its posts, their distinct authors, and the author with the most of them.
+
+    Posts are first counted per tag and author, so one busy account is one row per task.
+    """
+    fields = with_post_fields(bronze, author=True).where(F.col("author").isNotNull())
+    tags = F.array_distinct(extract_hashtags(post_text(F.col("full_text"), F.col("text"))))
+    counts = fields.select("author", F.explode(tags).alias("hashtags")).groupBy("hashtags", "author").agg(F.count(F.lit(1)).alias("n"))
+    most = F.min(F.struct((-F.col("n")).alias("less"), "author"))
+    return counts.groupBy("hashtags").agg(F.sum("n").alias("posts"), F.count(F.lit(1)).alias("authors"), most.alias("top")).select(
+        "hashtags", "posts", "authors", F.col("top.author").alias("top_author"), (-F.col("top.less")).alias("top_author_posts")
+    )

@@ -14,9 +14,11 @@ from trendlake.schemas import SILVER_COLUMNS
 POST_FIELD_COLUMNS = ["timestamp_ms", "text", "full_text", "location"]
 
 
-def with_post_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
+def with_post_fields(df: DataFrame, value_col: str = "value", author: bool = False) -> DataFrame:
     """Add the raw post fields ``timestamp_ms``, ``text``, ``full_text``, ``location``.
 
+    With ``author``, the author's id is added as well.
+
     The JSON is parsed once per row: the parsed struct goes through a one-element
     ``inline`` so the optimizer cannot copy the parse into every field access. A line
     that is not a JSON object (null, blank, cut off) gives four nulls, even when the
@@ -34,6 +36,7 @@ def with_post_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(ok, F.col("_text")).alias("text"),
         F.when(ok, F.col("_extended_tweet.full_text")).alias("full_text"),
         F.when(ok, F.col("_user.location")).alias("location"),
+        *([F.when(ok, F.col("_user.id")).alias("author")] if author else []),
     )
 
 

@@ -195,3 +195,19 @@ def location_top_tags(silver: DataFrame, k: int = DEFAULT_K, grain: str = "5m")
     peaks = counts.groupBy("place", "hashtags").agg(F.max("n").alias("counts"))
     ranked = top_per_group(peaks, ["place"], "counts", k)
     return ranked.select(F.col("place").alias("location"), F.col("rank").cast("int"), "hashtags", "counts")
+
+
+def related_tags(silver: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Per tag, the k other tags that most posts use together with it.
+
+    Each pair of a post's distinct tags is counted once, in order, and mirrored only after
+    counting, so half as many rows are shuffled.
+    """
+    tags = F.sort_array(F.array_distinct(split_tags_csv(F.col("hashtags"))))
+    posts = silver.select(tags.alias("tags")).where(F.size("tags") > 1)
+    first = posts.select("tags", F.posexplode("tags").alias("at", "a"))
+    pairs = first.select("a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("posts"))
+    sides = F.array(*(F.struct(F.col(x).alias("tag"), F.col(y).alias("hashtags")) for x, y in ("ab", "ba")))
+    ranked = top_per_group(counts.select("posts", F.inline(sides)), ["tag"], "posts", k)
+    return ranked.select(F.col("tag").alias("hashtags"), F.col("rank").cast("int"), F.col("hashtags").alias("related"), "posts")

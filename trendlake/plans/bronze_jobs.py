@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trendlake.operators import keywords
-from trendlake.operators.bronze import arrival_lag, classify_lines, dedupe_posts, partition_profile, status_counts
+from trendlake.operators.bronze import arrival_lag, author_reach, classify_lines, dedupe_posts, partition_profile, status_counts
 from trendlake.operators.glued import recover_glued
 from trendlake.operators.replay import late_tag_share as replay_late_tag_share, replay_gold, watermark_drops
 from trendlake.operators.refine import hashtag_lists, parse_post_fields as parse_fields, project_silver
@@ -154,3 +154,8 @@ def late_tag_share(spark: SparkSession, folder: str) -> DataFrame:
 def list_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per track list, its matched posts and those that another list matches too."""
     return keywords.list_overlap(bronze_table(spark, folder).select("value"), track_lists_table(spark, folder))
+
+
+def tag_author_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Broad trends against those pushed by one account: posts, authors and top author per tag."""
+    return author_reach(bronze_table(spark, folder).select("value"))

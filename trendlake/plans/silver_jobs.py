@@ -113,3 +113,8 @@ def tag_velocity(spark: SparkSession, folder: str) -> DataFrame:
 def location_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """What is trending where: the ten tags with the highest 5-minute peak per author location."""
     return ops.location_top_tags(silver_table(spark, folder))
+
+
+def related_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """What a trend is about: the ten tags most often used in the same post as each tag."""
+    return ops.related_tags(silver_table(spark, folder))

@@ -7,6 +7,7 @@ results are read back from storage, so they are what the lake actually holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.operators.refine import project_silver
 from trendlake.operators.reports import peak_tag_counts, top_tags_sql
@@ -14,6 +15,7 @@ from trendlake.operators.trends import flatten_window
 from trendlake.schemas import BRONZE_LANDED, SILVER
 from trendlake.sources.lake import (
     AVAILABLE_NOW,
+    GOLD_TRIGGER,
     gold_sink,
     read_bronze,
     read_gold,
@@ -128,6 +130,34 @@ def run_feed_to_report(spark: SparkSession, lines: DataFrame, lake: LakeLayout,
     return run_lake_report(spark, stream_bronze(spark, lake.bronze), lake)
 
 
+def run_live_lake(
+    spark: SparkSession, lines: DataFrame, lake: LakeLayout, value_col: str = "value", clock=None,
+    gold_trigger: dict | None = GOLD_TRIGGER,
+) -> list[StreamingQuery]:
+    """Starts the whole lake: feed lines to bronze, to silver, to 5-minute gold, all at once.
+
+    The three streams, returned in this order, run until they are stopped. Each keeps its own
+    checkpoint in ``lake``, so calling this again continues where they stopped.
+    """
+    landing = ingest_stream(lines, lake.bronze, lake.checkpoint("ingest"), value_col, clock)
+    refining = refine_stream(stream_bronze(spark, lake.bronze), lake.silver, lake.checkpoint("refine"))
+    counting = aggregate_stream(
+        stream_silver(spark, lake.silver), lake.gold("5m"), lake.checkpoint("aggregate_5m"),
+        trigger=gold_trigger, state_partitions=default_state_partitions(spark),
+    )
+    return [landing, refining, counting]
+
+
+def drain_and_stop(streams: list[StreamingQuery]) -> None:
+    """Lets every line that has arrived pass all stages, in order, then stops them."""
+    try:
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def lake_bronze_to_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """Chained streaming stages bronze -> silver -> gold, then the peak report."""
     lake = LakeLayout(new_run_folder(spark, "lake"))
@@ -161,3 +191,11 @@ def feed_to_silver_chain(spark: SparkSession, folder: str) -> DataFrame:
     ingest_feed(spark, folder, lake)
     refine_to_lake(spark, stream_bronze(spark, lake.bronze), lake)
     return read_silver(spark, lake.silver)
+
+
+def live_feed_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The live lake over the feed so far: gold once every line has passed all three streams."""
+    lake = LakeLayout(new_run_folder(spark, "live"))
+    clock = received_second_clock(F.col("received_at"))
+    drain_and_stop(run_live_lake(spark, _feed_stream(spark, folder), lake, "line", clock, gold_trigger=None))
+    return flatten_window(read_gold(spark, lake.gold("5m"), "5m"))

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trendlake.schemas import BRONZE, BRONZE_LANDED, GOLD, SILVER, SILVER_COLUMNS
+from trendlake.schemas import BRONZE_LANDED, GOLD, SILVER, SILVER_COLUMNS
 from trendlake.sources.compaction import with_compacted
 from trendlake.sources.layout import cluster_bronze_for_write, cluster_for_write
 
@@ -58,11 +58,15 @@ def read_bronze_date(spark: SparkSession, root: str, day: str) -> DataFrame:
 
 
 def stream_bronze(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of new bronze envelopes (``value`` only), discovering new files."""
-    reader = spark.readStream.schema(BRONZE)
+    """Stream of new bronze envelopes (``value`` only), discovering new files.
+
+    The folder columns are declared as well, so that the stream can start before the lake
+    has any file.
+    """
+    reader = spark.readStream.schema(BRONZE_LANDED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.json(root)
+    return reader.json(root).select("value")
 
 
 def bronze_sink(
@@ -91,7 +95,9 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_silver(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SILVER)
+    """Stream of new silver rows; the folder column is declared last, where file reads put it."""
+    stored = T.StructType([*(f for f in SILVER if f.name != "created_at"), SILVER["created_at"]])
+    reader = spark.readStream.schema(stored)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(root).select(*SILVER_COLUMNS)
