@@ -12,7 +12,9 @@ from tests import brute_force as bf
 from tests.helpers import assert_same_rows, rows_of
 from trendlake.operators.bronze import dedupe_posts
 from trendlake.operators.glued import split_objects
+from trendlake.operators.purge import purge_deleted
 from trendlake.plans import bronze_jobs
+from trendlake.sources.lake import read_bare_bronze
 
 SCALES = ["sf0.001", "odd"]
 
@@ -218,3 +220,52 @@ def test_live_feed_to_gold(spark, data_root, scale):
     lines = duckdb.sql(f"select line, null, null from '{folder}/feed_lines.parquet'").fetchall()
     expected = collections.Counter(bf.closed_gold(lines))
     assert_same_rows(expected, rows_of(stream_jobs.live_feed_to_gold(spark, folder).collect()), "live gold")
+
+
+def objects_of(value):
+    if value is None:
+        return []
+    parts = split_objects(value) or [value]
+    try:
+        return [o for o in map(json.loads, parts) if isinstance(o, dict)]
+    except ValueError:
+        return []
+
+
+def id_at(obj, *path):
+    for key in path:
+        obj = obj.get(key) if isinstance(obj, dict) else None
+    return obj if isinstance(obj, int) and not isinstance(obj, bool) else None
+
+
+def purged(rows):
+    gone = {id_at(o, "delete", "status", "id") for v, _, _ in rows for o in objects_of(v)} - {None}
+    held = lambda v: {id_at(o, *p) for o in objects_of(v) for p in (["id"], ["retweeted_status", "id"], ["quoted_status", "id"])}
+    return collections.Counter(r for r in rows if not held(r[0]) & gone)
+
+
+def test_purge_deleted_posts(spark, bronze):
+    folder, rows = bronze
+    assert_same_rows(purged(rows), rows_of(bronze_jobs.purge_deleted_posts(spark, folder).collect()), "purge")
+
+
+def test_purge_of_embedded_and_glued_posts(spark, scratch):
+    """Made-up lines around two deleted posts, 5 and 9007199254740993."""
+    values = [
+        '{"delete":{"status":{"id":5}}}{"delete":{"status":{"id":9007199254740993}}}', '{"id":5,"text":"a"}', '{"id":5,"text":"a"}', '{"id":6}{"id":5}',
+        '{"id":7,"quoted_status":{"id":5}}', '{"id":8,"retweeted_status":{"id":9007199254740993}}', '{"id":9007199254740992}',
+        '{"id":"5"}', '{"id":5', '{"id":5} x', '{"id":10,"text":"} {","user":3}', '{"id":5,"retweeted_status":"odd"}', None, "", "[5]",
+    ]
+    rows = [(v, None, "1") for v in values]
+    landed = spark.createDataFrame(rows, "value string, ingest_date date, batch_key string")
+    assert rows_of(purge_deleted(landed, scratch).collect()) == purged(rows)
+
+
+def test_bare_lake_keeps_dates_and_keys(spark, scratch):
+    """Made-up envelopes under <date>/<key>; keys keep leading zeros."""
+    for day, key, line in (("2026-05-05", "0042", '{"value":" a "}\n{}'), ("2026-05-06", "17", '{"value":""}')):
+        os.makedirs(f"{scratch}/{day}/{key}")
+        with open(f"{scratch}/{day}/{key}/part-0.json", "w", encoding="utf-8") as f:
+            f.write(line + "\n")
+    got = {(r.value, str(r.ingest_date), r.batch_key) for r in read_bare_bronze(spark, scratch).collect()}
+    assert got == {(" a ", "2026-05-05", "0042"), (None, "2026-05-05", "0042"), ("", "2026-05-06", "17")}

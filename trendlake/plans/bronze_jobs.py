@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from trendlake.operators import keywords
 from trendlake.operators.bronze import arrival_lag, author_reach, classify_lines, dedupe_posts, partition_profile, status_counts
 from trendlake.operators.glued import recover_glued
+from trendlake.operators.purge import purge_deleted
 from trendlake.operators.replay import late_tag_share as replay_late_tag_share, replay_gold, watermark_drops
 from trendlake.operators.refine import hashtag_lists, parse_post_fields as parse_fields, project_silver
 from trendlake.operators.trends import tag_occurrences, windowed_tag_counts
@@ -159,3 +160,13 @@ def list_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def tag_author_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Broad trends against those pushed by one account: posts, authors and top author per tag."""
     return author_reach(bronze_table(spark, folder).select("value"))
+
+
+def purge_deleted_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze without deleted posts, stored by landing date, and the silver rebuilt from it."""
+    run = new_run_folder(spark, "purge")
+    kept = purge_deleted(bronze_table(spark, folder), run)
+    kept.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(f"{run}/bronze")
+    bronze = spark.read.schema(BRONZE_LANDED).parquet(f"{run}/bronze").select(*BRONZE_LANDED.names)
+    overwrite_silver_dates(project_silver(bronze.select("value")), f"{run}/silver")
+    return bronze

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trendlake.schemas import BRONZE_LANDED, GOLD, SILVER, SILVER_COLUMNS
+from trendlake.schemas import BRONZE, BRONZE_LANDED, GOLD, SILVER, SILVER_COLUMNS
 from trendlake.sources.compaction import with_compacted
 from trendlake.sources.layout import cluster_bronze_for_write, cluster_for_write
 
@@ -48,6 +48,16 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     return with_compacted(spark, root, spark.read.schema(BRONZE_LANDED).json(root))
 
 
+def read_bare_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Batch read of a bronze lake whose folders are named ``<date>/<key>``, without column names.
+
+    Landing date and batch key come from each file's path; the lake stays as it is.
+    """
+    envelopes = spark.read.schema(BRONZE).option("recursiveFileLookup", "true").json(root)
+    part = lambda n: F.element_at(F.split("_metadata.file_path", "/"), n)
+    return envelopes.select("value", part(-3).try_cast("date").alias("ingest_date"), part(-2).alias("batch_key"))
+
+
 def read_bronze_date(spark: SparkSession, root: str, day: str) -> DataFrame:
     """Batch read of one landing date.
 

@@ -38,3 +38,9 @@ def stream_table(
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+
+
+def via_table(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored once at ``path`` and read back, which cuts its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
