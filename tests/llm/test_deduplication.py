@@ -153,7 +153,7 @@ def test_near_lines(spark):
         kept = []
         for line in (text or "").split("\n"):
             words = WORD.findall(line)
-            near = any(w == words or max(len(w), len(words)) >= 5 and distance(w, words) <= 1 for w in earlier)
+            near = any(w == words or distance(w, words) <= max(len(w), len(words)) // 5 for w in earlier)
             if not words or not near:
                 kept.append(line)
             if words:
@@ -162,6 +162,28 @@ def test_near_lines(spark):
     assert {r.id: (r.n_lines, r.n_removed, r.text) for r in lines.drop_near_lines(rows).collect()} == expected
 
 
+def test_near_lines_allow_more_edits_in_longer_lines(spark):
+    """Lines of 4 to 300 words with edits around the bound, at any place."""
+    rng = np.random.default_rng(11)
+    given: list[list[str]] = []
+    for size in [4, 5, 9, 10, 14, 20, 31, 32, 40, 63, 64, 100, 130, 300]:
+        base = [f"w{x}" for x in rng.zipf(1.3, size) % 5000]
+        given.append(base)
+        for edits in {1, size // 5 - 1, size // 5, size // 5 + 1, size // 4} - {-1, 0}:
+            for kinds in ([0], [1], [2], [0, 1, 2]):
+                line = list(base)
+                for n in range(edits):
+                    at, kind = int(rng.integers(0, len(line))), int(rng.choice(kinds))
+                    line[at : at + (kind != 0)] = [f"new{n}"] if kind != 2 else []
+                    line = line or ["left"]
+                given.append(line)
+    order = rng.permutation(len(given)).tolist()
+    given = [given[i] for i in order]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(given)], "doc_id long, text string").repartition(4)
+    expected = {i for i, w in enumerate(given) if any(distance(o, w) <= max(len(o), len(w)) // 5 for o in given[:i])}
+    assert {r.id for r in lines.drop_near_lines(rows).collect() if r.n_removed} == expected
+
+
 @pytest.mark.parametrize(
     "operator",
     [exact.exact_groups, exact.drop_exact_copies, simhash.near_duplicate_groups, simhash.drop_near_copies,

@@ -1,9 +1,10 @@
-"""Near-duplicate lines, found by joining lines with a word left out.
+"""Near-duplicate lines: candidates by pairs of rare words, then the edit distance.
 
-Two lines are one word edit apart if they agree once a word is left out at the same place of
-both, or if one of them equals the other with a word left out. So each line's variants, as
-hashed keys, meet those of its near copies. A first round finds the variants that occur more
-than once; only those are compared with their places, which settles the edit distance.
+Lines within ``k`` word edits share all but ``k`` of their words. With each line's words in one
+common order, rare ones first, its first ``k + c + 1`` words hold ``c + 1`` shared ones, and two
+of these fall into the same of ``c`` classes. So near lines have a pair of rare words in common,
+wherever these stand. Lines with a common pair are compared by length and by a bit sketch of
+their words, and the edit distance of what is left decides.
 """
 
 from __future__ import annotations
@@ -12,37 +13,39 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.blocks import KeySearch, TextBlock, held_earlier, over_blocks, text_blocks, total_bytes, with_marks
-from trendlake.llm.hashing import BASE, byte_class, scramble, split_words, window_powers
+from trendlake.llm.hashing import byte_class, scramble, split_words, window_powers
 from trendlake.llm.staging import written
 from trendlake.workspace import new_run_folder
 
 #: Everything but white space.
 WORD_BYTES = ~byte_class(b" \t\n\x0b\x0c\r")
-#: One edit in a line of five words leaves a similarity of 0.8; shorter lines must be equal.
-LEAST_WORDS = 5
+#: One edit for every five words leaves a similarity of 0.8.
+WORDS_PER_EDIT = 5
+#: Lines of fewer words have one class; every doubling from here on doubles the classes.
+ONE_CLASS = 32
 SPARE_BITS = 3
-SAME_PLACE, WHOLE, ONE_LESS = range(3)
+#: Word counts are kept for so many groups of words, from about so many blocks.
+COUNTED, COUNTED_BLOCKS = 1 << 18, 64
+#: Earlier lines compared with a line at a time.
+STEP = 4096
 
 Parts = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
-def earlier_near_line(parts: Parts) -> dict[int, np.ndarray]:
-    """Marks keys of lines that an earlier line is one edit away from."""
-    none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    same, whole, less = (parts.get(p, none) for p in (SAME_PLACE, WHOLE, ONE_LESS))
-    found = {SAME_PLACE: held_earlier(*same), WHOLE: held_earlier(*whole, *less), ONE_LESS: held_earlier(*less, *whole)}
-    return {part: found[part] for part in parts}
-
-
 def earlier_line(parts: Parts) -> dict[int, np.ndarray]:
     """Marks keys that an earlier line has as well."""
     return {part: held_earlier(*held) for part, held in parts.items()}
 
 
+def classes(sizes: np.ndarray) -> np.ndarray:
+    """The number of word classes for lines of so many words, a power of two."""
+    return 1 << np.maximum(0, np.frexp(sizes / ONE_CLASS)[1]).astype(np.int64)
+
+
 class Lines:
     """The lines of a block, numbered in order, with their words' hashes."""
 
@@ -50,45 +53,207 @@ class Lines:
         breaks = np.flatnonzero(block.data == 10)
         self.starts = np.concatenate([[0], breaks + 1])
         self.ends = np.append(breaks, len(block.data))
-        starts, _, words = split_words(block.data, WORD_BYTES)
+        starts, _, self.words = split_words(block.data, WORD_BYTES)
         self.first = np.searchsorted(starts, self.starts)
-        self.sizes = np.diff(np.append(self.first, len(words)))
+        self.sizes = np.diff(np.append(self.first, len(self.words)))
         # Prefix sums of word hashes times powers; a line's own power is divided out.
-        powers, self.back = window_powers(len(words) + 1)
-        self.terms = words * powers[: len(words)]
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.terms)])
-        total = self.sums[self.first + self.sizes] - self.sums[self.first]
-        self.whole = scramble(total * self.back[self.first] + self.sizes.astype(np.uint64))
-
-    def shortened(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word of ``lines``: the line, the word's place, the hash of the line without it."""
+        powers, back = window_powers(len(self.words) + 1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.words * powers[: len(self.words)])])
+        total = sums[self.first + self.sizes] - sums[self.first]
+        self.whole = scramble(total * back[self.first] + self.sizes.astype(np.uint64))
+
+    def rare_pairs(self, lines: np.ndarray, commonness: np.ndarray, per_edit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Line and key of each pair of rare words that a near copy of one of ``lines`` may share."""
         sizes = self.sizes[lines]
-        line = np.repeat(lines, sizes)
+        line = np.repeat(np.arange(len(lines)), sizes)
         place = np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        first = self.first[line]
-        word = first + place
-        before = self.sums[word] - self.sums[first]
-        after = self.sums[first + self.sizes[line]] - self.sums[word + 1]
-        moved = after * np.uint64(pow(BASE, -1, 2**64))
-        return line, place, scramble((before + moved) * self.back[first] + (self.sizes[line] - 1).astype(np.uint64))
-
-
-def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Removes each line that equals an earlier one or is one word edit away from it.
-
-    An edit inserts, deletes or replaces one word; lines are compared without regard to white
-    space, and lines of fewer than five words only for equality. Earlier means a smaller id,
-    then a place further up; whether the earlier line is itself removed does not matter.
-    Blank lines stay. One row per document: ``id``, ``n_lines``, ``n_removed`` and ``text``.
-    Null texts count as empty.
+        words = self.words[self.first[lines][line] + place]
+        order = np.lexsort(((commonness[words % np.uint64(COUNTED)].astype(np.uint64) << np.uint64(56)) | (words >> np.uint64(8)), line))
+        words = words[order]
+        # A word's second occurrence in a line is another word than its first.
+        new = np.ones(len(words), bool)
+        new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+        nth = np.arange(len(words)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+        # The longest near copy may have more classes.
+        rare = place < (sizes // per_edit + classes(sizes * per_edit // (per_edit - 1)) + 1)[line]
+        line, words = line[rare], scramble(words[rare] + nth[rare].astype(np.uint64))
+        group = words & (classes(sizes) - 1).astype(np.uint64)[line]
+        order = np.lexsort((group, line))
+        line, words, group = line[order], words[order], group[order]
+        owners, keys = [line[:0]], [words[:0]]
+        left = np.arange(len(line))
+        for apart in range(1, len(line)):
+            left = left[left + apart < len(line)]
+            left = left[(line[left] == line[left + apart]) & (group[left] == group[left + apart])]
+            if not len(left):
+                break
+            owners.append(line[left])
+            keys.append(scramble(words[left] + words[left + apart]))
+        return lines[np.concatenate(owners)], np.concatenate(keys)
+
+    def sketches(self, lines: np.ndarray) -> np.ndarray:
+        """Two times 64 bits per line (with words): is the number of its words in each of 128 groups odd?"""
+        filled = np.flatnonzero(self.sizes)
+        bit = np.uint64(1) << ((self.words >> np.uint64(20)) & np.uint64(63))
+        half = (self.words >> np.uint64(26)) & np.uint64(1)
+        halves = [np.bitwise_xor.reduceat(np.where(half == h, bit, np.uint64(0)), self.first[filled]) for h in (0, 1)]
+        return np.stack(halves, axis=1)[np.searchsorted(filled, lines)]
+
+
+def edit_distance(a: list[int], b: list[int]) -> int:
+    """Insertions, deletions and replacements that turn ``a`` into ``b``, a column of the table at a time as bits."""
+    if not a:
+        return len(b)
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    full, last, distance = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
+    up, down = full, 0
+    for word in b:
+        same = places.get(word, 0)
+        level = (((same & up) + up) ^ up) | same | down
+        right, left = down | (full & ~(level | up)), up & level
+        distance += bool(right & last) - bool(left & last)
+        right, left = (right << 1 | 1) & full, (left << 1) & full
+        up, down = left | (full & ~(level | right)), right & level
+    return distance
+
+
+def line_number(block: int, lines: np.ndarray) -> np.ndarray:
+    """Numbers lines over all blocks, in order: 15 bits for the task, 16 for its block, 32 for the line."""
+    return ((block >> 32) << 48 | (block & 0xFFFF) << 32) + lines.astype(np.int64)
+
+
+def by_block(numbers: DataFrame) -> DataFrame:
+    """``block`` and ``marks``, the places of its lines among ``numbers`` (column ``line``)."""
+    line: Column = F.col("line")
+    block = F.shiftleft(F.shiftright(line, 48), 32) + F.shiftright(line, 32).bitwiseAND(F.lit(0xFFFF))
+    return numbers.groupBy(block.alias("block")).agg(F.collect_set(line.bitwiseAND(F.lit(0xFFFFFFFF))).alias("marks"))
+
+
+def may_be_near(a: np.ndarray, b: np.ndarray, per_edit: int) -> np.ndarray:
+    """Whether sizes and sketches (rows of ``a`` and ``b``) leave room for few enough edits.
+
+    A replacement changes at most two bits, any other edit one bit and the size.
     """
+    bits = np.bitwise_count((a[1:] ^ b[1:]).view(np.uint64)).sum(0, dtype=np.int64)
+    return bits + np.abs(a[0] - b[0]) <= 2 * (np.maximum(a[0], b[0]) // per_edit)
+
+
+def candidates(entries: DataFrame, per_edit: int, every: bool) -> DataFrame:
+    """Pairs ``line``, ``earlier`` with a common key that may be near by length and sketch.
+
+    For each key and open line, the first such earlier line, or with ``every`` all of them.
+    """
+
+    def search(rows: np.ndarray) -> Iterator[np.ndarray]:
+        line, sketch, wanted = rows[1], rows[2:5], rows[5]
+        for i in np.flatnonzero(wanted[1:]) + 1:
+            for start in range(0, i, STEP):
+                near = np.flatnonzero(may_be_near(sketch[:, start : min(i, start + STEP)], sketch[:, i : i + 1], per_edit)) + start
+                near = near[line[near] < line[i]]
+                if len(near):
+                    yield np.stack([np.full(len(near), line[i]), line[near]])[:, : None if every else 1]
+                    if not every:
+                        break
+
+    def small(rows: np.ndarray) -> Iterator[np.ndarray]:
+        key, line, sketch, wanted = rows[0], rows[1], rows[2:5], rows[5]
+        left = np.arange(len(key))
+        for apart in range(1, len(key)):
+            left = left[left + apart < len(key)]
+            left = left[key[left] == key[left + apart]]
+            if not len(left):
+                break
+            a, b = left, left + apart
+            near = may_be_near(sketch[:, a], sketch[:, b], per_edit) & (line[a] < line[b]) & (wanted[b] != 0)
+            yield np.stack([line[b[near]], line[a[near]]])
+
+    def pairs(rows: np.ndarray) -> pa.RecordBatch:
+        cuts = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]])) if rows.size else np.zeros(0, np.int64)
+        sizes = np.diff(np.append(cuts, rows.shape[1]))
+        found = [np.zeros((2, 0), np.int64), *small(rows[:, np.repeat(sizes <= 64, sizes)])]
+        for start, size in zip(cuts[sizes > 64], sizes[sizes > 64]):
+            found += search(rows[:, start : start + size])
+        line, earlier = np.concatenate(found, axis=1)
+        order = np.lexsort((earlier, line))
+        line, earlier = line[order], earlier[order]
+        new = np.ones(len(line), bool)
+        new[1:] = (line[1:] != line[:-1]) | (every & (earlier[1:] != earlier[:-1]))
+        return pa.record_batch([pa.array(line[new]), pa.array(earlier[new])], ["line", "earlier"])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = [np.zeros((6, 0), np.int64)]
+        for batch in batches:
+            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            waiting.append(rows)
+            if rows.size and rows[0, 0] != rows[0, -1]:  # the last key may go on
+                rows = np.concatenate(waiting, axis=1)
+                whole = np.searchsorted(rows[0], rows[0, -1])
+                yield pairs(rows[:, :whole])
+                waiting = [rows[:, whole:]]
+        yield pairs(np.concatenate(waiting, axis=1))
+
+    dealt = entries.repartition("key").sortWithinPartitions("key", "line")
+    return dealt.mapInArrow(each, "line long, earlier long").distinct()
+
+
+def verified(pairs: DataFrame, blocks: DataFrame, per_edit: int) -> DataFrame:
+    """The lines of ``pairs`` whose edit distance to the earlier line is small enough."""
+
+    def words(block: TextBlock) -> Iterator[pa.RecordBatch]:
+        wanted = np.array(block.marks[-1], np.int64)
+        if len(wanted):
+            lines = Lines(block)
+            own = [lines.words[a : a + n].tobytes() for a, n in zip(lines.first[wanted], lines.sizes[wanted])]
+            yield pa.record_batch([pa.array(line_number(block.number, wanted)), pa.array(own, pa.binary())], ["line", "words"])
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = ([np.frombuffer(w, np.int64).tolist() for w in batch.column(c).to_pylist()] for c in (1, 2))
+            close = [edit_distance(a, b) <= max(len(a), len(b)) // per_edit for a, b in zip(*sides)]
+            yield pa.record_batch([batch.column(0).filter(pa.array(close, pa.bool_()))], ["line"])
+
+    wanted = by_block(pairs.select("line").union(pairs.select("earlier")).distinct())
+    held = over_blocks(blocks.join(wanted.withColumnRenamed("marks", "marks9"), "block"), words, "line long, words binary")
+    other = held.select(F.col("line").alias("earlier"), F.col("words").alias("others"))
+    return pairs.join(held, "line").join(other, "earlier").select("line", "words", "others").mapInArrow(near, "line long").distinct()
+
+
+def word_commonness(blocks: DataFrame) -> np.ndarray:
+    """How common words are, on a scale of powers of two, by the last bits of their hashes; from some of the blocks."""
+
+    def count(block: TextBlock) -> Iterator[pa.RecordBatch]:
+        cells, counts = np.unique(Lines(block).words % np.uint64(COUNTED), return_counts=True)
+        yield pa.record_batch([pa.array(cells.astype(np.int64)), pa.array(counts)], ["cell", "n"])
+
+    share = max(1, blocks.count() // COUNTED_BLOCKS)
+    some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(share)) == 0)
+    counted = over_blocks(some, count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(COUNTED, np.uint8)
+    out[counted["cell"].to_numpy(np.int64)] = np.log2(counted["n"].to_numpy(np.float64)) + 1
+    return out
+
+
+def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_edit: int = WORDS_PER_EDIT) -> DataFrame:
+    """Removes each line that equals an earlier one or is a few word edits away from it.
+
+    An edit inserts, deletes or replaces one word; the longer of two lines allows one edit for
+    every ``words_per_edit`` (at least three) of its words. Lines are compared without regard to
+    white space. Earlier means a smaller id, then a place further up; whether the earlier line is
+    itself removed does not matter. Blank lines stay. One row per document: ``id``, ``n_lines``,
+    ``n_removed`` and ``text``. Null texts count as empty.
+    """
+    if words_per_edit < 3:
+        raise ValueError(f"words_per_edit must be at least 3, not {words_per_edit}")
     spark = docs.sparkSession
     folder = new_run_folder(spark, "lines")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select(id_col, text_col).repartitionByRange(tasks, id_col).sortWithinPartitions(id_col)
     blocks = text_blocks(ordered, id_col, text_col, f"{folder}/blocks")
     size = total_bytes(blocks)
-    exact, rough = KeySearch.sized(size // 64), KeySearch.sized(size // 6, SPARE_BITS)
+    exact, rough = KeySearch.sized(size // 64), KeySearch.sized(size // 8, SPARE_BITS)
+    common = spark.sparkContext.broadcast(word_commonness(blocks))
 
     def distinct(block: TextBlock) -> tuple[Lines, np.ndarray]:
         """The block's lines, and which of them have words and no equal line before them."""
@@ -97,31 +262,22 @@ def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         again = exact.marked(0, lines.whole, block.marks[0]) | held_earlier(lines.whole, number)
         return lines, np.flatnonzero(~again & (lines.sizes > 0))
 
-    def variants(block: TextBlock) -> list[np.ndarray]:
+    def pairs(block: TextBlock) -> tuple[Lines, np.ndarray, np.ndarray]:
         lines, fresh = distinct(block)
-        return [np.concatenate([lines.shortened(fresh[lines.sizes[fresh] >= LEAST_WORDS])[2], lines.whole[fresh]])]
+        return lines, *lines.rare_pairs(fresh[lines.sizes[fresh] >= words_per_edit - 1], common.value, words_per_edit)
 
-    def placed(block: TextBlock) -> tuple[Lines, np.ndarray, Parts]:
-        """The keys that settle edit distances, for variants that another line has as well."""
-        lines, fresh = distinct(block)
-        line, place, keys = lines.shortened(fresh[lines.sizes[fresh] >= LEAST_WORDS])
-        shared = rough.marked(0, np.concatenate([keys, lines.whole[fresh]]), block.marks[1], twice=True)
-        line, place, keys = (x[shared[: len(keys)]] for x in (line, place, keys))
-        whole = fresh[shared[len(shared) - len(fresh) :]]
-        whole = whole[lines.sizes[whole] >= LEAST_WORDS - 1]
-        return lines, fresh, {
-            SAME_PLACE: (scramble(keys + (place + 1).astype(np.uint64)), line),
-            WHOLE: (lines.whole[whole], whole),
-            ONE_LESS: (keys, line),
-        }
+    def shared_pairs(block: TextBlock) -> Iterator[pa.RecordBatch]:
+        lines, line, keys = pairs(block)
+        shared = rough.marked(0, keys, block.marks[1], twice=True)
+        line, keys = line[shared], keys[shared]
+        columns = [keys.view(np.int64), line_number(block.number, line), lines.sizes[line], *lines.sketches(line).view(np.int64).T]
+        yield pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], ["key", "line", "size", "low", "high"])
 
     def clean(block: TextBlock) -> Iterator[pa.RecordBatch]:
-        lines, fresh, parts = placed(block)
+        lines, fresh = distinct(block)
         keep = lines.sizes == 0
         keep[fresh] = True
-        near = earlier_near_line(parts)
-        for part, (keys, line) in parts.items():
-            keep[line[exact.marked(part, keys, block.marks[2]) | near[part]]] = False
+        keep[np.array(block.marks[1], np.int64)] = False
         owner = np.searchsorted(block.starts, lines.starts, side="right") - 1
         counts, kept = (np.bincount(x, minlength=len(block.ids)) for x in (owner, owner[keep]))
         text, at = block.data.tobytes(), np.searchsorted(owner[keep], np.arange(len(block.ids) + 1)).tolist()
@@ -131,9 +287,16 @@ def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     equal = written(exact.marks(blocks, lambda block: [Lines(block).whole], earlier_line), f"{folder}/equal")
     marked = with_marks(blocks, equal, 0)
-    shared = written(rough.marks(marked, variants), f"{folder}/shared")
-    marked = with_marks(marked, shared, 1)
-    near = written(exact.marks(marked, lambda block: [keys for keys, _ in placed(block)[2].values()], earlier_near_line), f"{folder}/near")
+    shared = written(rough.marks(marked, lambda block: [pairs(block)[2]]), f"{folder}/shared")
+    entries = over_blocks(with_marks(marked, shared, 1), shared_pairs, "key long, line long, size long, low long, high long")
+    first = written(candidates(entries.withColumn("open", F.lit(1).cast("long")), words_per_edit, False), f"{folder}/first")
+    near = written(verified(first, blocks, words_per_edit), f"{folder}/near")
+    # Where the first candidates were too far away, another one may be near.
+    unsettled = written(first.select("line").distinct().join(near, "line", "left_anti").withColumn("open", F.lit(1).cast("long")), f"{folder}/open")
+    if not unsettled.isEmpty():
+        again = entries.join(unsettled, "line", "left").select("key", "line", "size", "low", "high", F.coalesce("open", F.lit(0).cast("long")).alias("open"))
+        others = written(candidates(again, words_per_edit, True).join(first, ["line", "earlier"], "left_anti"), f"{folder}/others")
+        near = near.union(written(verified(others, blocks, words_per_edit), f"{folder}/late"))
     number = F.lit(0).cast("long")
     schema = docs.select(F.col(id_col).alias("id"), number.alias("n_lines"), number.alias("n_removed"), F.lit("").alias("text")).schema
-    return over_blocks(with_marks(marked, near, 2), clean, schema)
+    return over_blocks(with_marks(marked, written(by_block(near), f"{folder}/removed"), 1), clean, schema)
