@@ -34,7 +34,15 @@ def test_exact_groups(docs, texts):
 def test_exact_groups_with_null_and_repeated_ids(spark):
     rows = spark.createDataFrame([(None, "a b"), (None, "ab"), (7, "ab"), (9, "c"), (9, "c")], "doc_id long, text string")
     got = Counter(tuple(r)[:4] for r in exact.exact_groups(rows).collect())
-    assert got == Counter({(None, 7, 3, False): 2, (7, 7, 3, True): 1, (9, 9, 2, True): 2})
+    assert got == Counter({(None, 7, 3, False): 2, (7, 7, 3, True): 1, (9, 9, 2, True): 1, (9, 9, 2, False): 1})
+
+
+@pytest.mark.parametrize("drop", [exact.drop_exact_copies, simhash.drop_near_copies])
+def test_one_row_stays_with_null_and_repeated_ids(spark, drop):
+    given = [(7, "one two three"), (7, "one two three"), (None, "one two three"), (None, "four five six"), (None, "four five six"), (9, "seven"), (9, "eight")]
+    rows = spark.createDataFrame(given, "doc_id long, text string").repartition(3)
+    expected = Counter([(7, "one two three"), (None, "four five six"), (9, "seven"), (9, "eight")])
+    assert Counter(tuple(r) for r in drop(rows).collect()) == expected
 
 
 def simhash_by_hand(text: str) -> int:

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.components import connected_components, local_stars
-from trendlake.llm.exact import keep_ids
 from trendlake.llm.golay import codeword_indexes
-from trendlake.llm.staging import written
+from trendlake.llm.staging import with_row_key, written
 from trendlake.workspace import new_run_folder
 
 SEED = 42
@@ -178,7 +177,12 @@ def near_duplicate_groups(
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with the smallest id of each near-duplicate group, columns unchanged."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    kept = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias(id_col))
-    return keep_ids(docs, kept, id_col)
+    """``docs`` with one row of each near-duplicate group, columns unchanged.
+
+    The row with the smallest id stays; one without an id only if no other row of the group has one.
+    """
+    keyed, key = with_row_key(docs)
+    rank = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(key).alias("row"))
+    groups = near_duplicate_groups(keyed.select(rank.alias("rank"), F.col(text_col).alias("text")), "rank", "text", **options)
+    kept = groups.where(F.col("id.row") == F.col("component_id.row")).select(F.col("id.row").alias(key))
+    return keyed.join(kept, key, "left_semi").drop(key)

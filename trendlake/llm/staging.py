@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trendlake.workspace import new_run_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,3 +24,14 @@ def written(df: DataFrame, path: str) -> DataFrame:
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that numbers its rows, and that column's name.
+
+    The table is stored, since the numbers could change if its rows were computed again.
+    """
+    key = "row_key"
+    while key in {c.lower() for c in docs.columns}:
+        key += "_"
+    return written(docs.withColumn(key, F.monotonically_increasing_id()), new_run_folder(docs.sparkSession, "rows")), key
