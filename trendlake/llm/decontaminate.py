@@ -1,9 +1,11 @@
 """Benchmark decontamination with suffix arrays over the training texts.
 
-Each group of documents (a shard) gets an array of its word suffixes, sorted by their first
-words. Every suffix of every test item is looked up in it by binary search. Neighbouring
-hits on the same alignment join into the longest verbatim matches, with their places in the
-document and in the item. Documents never leave their task.
+Each group of documents (a shard) gets an array of its word suffixes, sorted by a 64-bit hash
+of their first words: as many as make a hit. Suffixes that begin with the same words are thus
+neighbours, but not in the order of their words. Every suffix of every test item is looked up
+in the array by binary search. Neighbouring hits on the same alignment join into the longest
+verbatim matches, with their places in the document and in the item. Documents never leave
+their task.
 """
 
 from __future__ import annotations
