@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import decontaminate, exact, lines, packing, passages, quality, simhash, suffixes
+from trendlake.llm import centroids, decontaminate, exact, lines, packing, passages, quality, repeats, simhash, suffixes
 from trendlake.sources.tables import read_table
 
 
@@ -62,3 +62,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what is left without passages of 35 words that occur more than once."""
     left = passages.drop_repeated_passages(read_table(spark, folder, "documents"))
     return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, and how tight the clusters are."""
+    found = centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")).cast("binary"), 256)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, where it repeats itself, its strongest run, and digests of all runs and of the text without them."""
+    found = repeats.collapse_repeats(docs).withColumn("top", repeats.strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        digest(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")).alias("runs_sha256"),
+        digest(F.col("text")).alias("collapsed_sha256"),
+    )
