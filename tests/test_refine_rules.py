@@ -161,11 +161,38 @@ def test_encoded_lines_parse_back_to_the_row(spark):
             row[0], row[1].isoformat() if row[1] else None, row[2], row[3], row[4])
 
 
+# Made-up lines; only those of JSON objects and white space throughout count.
+WHOLE_LINES = {
+    '{"text":"#aa"} \t\r\n': True,
+    '{"text":"#aa"}{"text":"#bb"}': True,
+    '{"text":"#aa"} {"text":"#bb"}\r\n{}': True,
+    '{"text":"#aa"}{"text":"} { }{ \' }{"}': True,
+    '{"text":"#aa","user":"bob"}': True,
+    '{"text":"#aa"} trailing': False,
+    "{'text':'#single'}": False,
+    '{"text":"#aa"} x {"text":"#bb"}': False,
+    '{"text":"#aa"}}': False,
+    '{"text":"#aa"},{"text":"#bb"}': False,
+    '{"text":"#aa"},"b":{}': False,
+    '{"text":"#aa"}]{}': False,
+    '{"text":"#aa"}{"text":"#bb","user":{"id":1}': False,
+    '{"text":"#aa"}{"a":[{}{}]}': False,
+    '{"text":"#aa"}{"a":{}{}}': False,
+    '{"text":"#aa"} 5 {}': False,
+}
+
+
 def test_only_whole_json_objects_have_fields(spark):
-    """Made-up lines: single quotes and text after the object are not JSON."""
-    lines = ['{"text":"#aa x"} trailing', "{'text':'#single'}", '{"text":"#aa"} \t\r\n', '{"text":"#aa"}{"text":"#bb"}']
+    rows = with_post_fields(spark.createDataFrame([(v,) for v in WHOLE_LINES], "value string")).collect()
+    assert {r.value: r.text for r in rows} == {v: "#aa" if whole else None for v, whole in WHOLE_LINES.items()}
+
+
+def test_only_strings_are_locations_and_full_texts(spark):
+    """Made-up values of other JSON types beside strings that look like them."""
+    values = {'7': None, '"7"': "7", "-1.5e3": None, '"1 Main St"': "1 Main St", "true": None, '"true"': "true", '["x"]': None, '"[x]"': "[x]", '{"a":1}': None, '"{}"': "{}"}
+    lines = [f'{{"text":"t","extended_tweet":{{"full_text":{v}}},"user":{{"location":{v}}}}}{after}' for v in values for after in ("", '{"x":1}')]
     rows = with_post_fields(spark.createDataFrame([(v,) for v in lines], "value string")).collect()
-    assert [r.text for r in rows] == [None, None, "#aa", "#aa"]
+    assert [(r.full_text, r.location) for r in rows] == [(text, text) for text in values.values() for _ in range(2)]
 
 
 def test_a_word_matches_itself_in_any_script(spark):

@@ -3,28 +3,18 @@ lag and the partition profile."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
 from trendlake.functions.eventtime import epoch_ms
 from trendlake.functions.layout import clock_from_batch_key
-from trendlake.functions.posts import ends_as_object, post_text
+from trendlake.functions.posts import LINE_END, is_object_line, parse_object, post_text
 from trendlake.functions.tags import extract_hashtags
 from trendlake.operators.refine import with_post_fields
 
 LATE_AFTER_MS = 300_000
 
-# Every field is a string so that any JSON value, of any type, reads as non-null; only a
-# syntax error or a non-object fills the corrupt-record column.
-_PROBE = T.StructType(
-    [
-        T.StructField("timestamp_ms", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("extended_tweet", T.StringType()),
-        T.StructField("_corrupt", T.StringType()),
-    ]
-)
-_STRICT = {"allowSingleQuotes": "false"}
-_ID = T.StructType([T.StructField("id", T.LongType())])
+# Every field is a string so that any JSON value, of any type, reads as non-null.
+_PROBE = "timestamp_ms STRING, text STRING, extended_tweet STRING"
 
 STATUSES = ("null", "not_json", "not_post", "bad_time", "ok")
 
@@ -37,12 +27,10 @@ def line_status(value: F.Column) -> F.Column:
     has no non-null ``text``, ``extended_tweet`` or ``timestamp_ms``. ``bad_time``: no
     valid epoch-millisecond ``timestamp_ms``. ``ok``: a usable post.
     """
-    probe = F.from_json(value, _PROBE, {"columnNameOfCorruptRecord": "_corrupt", **_STRICT})
-    # Objects back to back always end with '}': anything else trailing the first object
-    # (which the JSON reader ignores) makes the line not JSON.
+    probe = parse_object(value, _PROBE)
     return (
         F.when(value.isNull(), F.lit("null"))
-        .when(probe.isNull() | probe["_corrupt"].isNotNull() | ~ends_as_object(value), F.lit("not_json"))
+        .when(~is_object_line(value, probe[LINE_END]), F.lit("not_json"))
         .when(
             probe["timestamp_ms"].isNull() & probe["text"].isNull() & probe["extended_tweet"].isNull(),
             F.lit("not_post"),
@@ -68,23 +56,21 @@ def dedupe_posts(bronze: DataFrame) -> DataFrame:
     The earliest is the smallest batch clock, then the smallest value. ``min`` over a
     struct is a two-phase aggregate, so a post delivered many times is folded map-side.
     """
-    ids = bronze.where(ends_as_object(F.col("value"))).select(
-        F.from_json(F.col("value"), _ID, _STRICT)["id"].alias("post_id"),
-        clock_from_batch_key(F.col("batch_key")).alias("clock"),
-        "value",
-        "ingest_date",
-        "batch_key",
-    ).where(F.col("post_id").isNotNull())
+    value = F.col("value")
+    parsed = bronze.select("value", "ingest_date", "batch_key", F.inline(F.array(parse_object(value, "id BIGINT"))).alias("post_id", "_line_end"))
+    posts = parsed.where(F.col("post_id").isNotNull() & is_object_line(value, F.col("_line_end")))
+    ids = posts.select("post_id", clock_from_batch_key(F.col("batch_key")).alias("clock"), "value", "ingest_date", "batch_key")
     first = ids.groupBy("post_id").agg(F.min(F.struct("clock", "value", "ingest_date", "batch_key")).alias("k"))
     return first.select("post_id", "k.value", "k.ingest_date", "k.batch_key")
 
 
 def arrival_lag(bronze: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Per landing date: posts, posts later than ``late_after_ms``, and the lag range."""
-    probe = F.from_json(F.col("value"), _PROBE, _STRICT)
-    posts = bronze.where(ends_as_object(F.col("value"))).select(
+    value = F.col("value")
+    parsed = bronze.select("value", "ingest_date", "batch_key", F.inline(F.array(parse_object(value, "timestamp_ms STRING"))).alias("timestamp_ms", "_line_end"))
+    posts = parsed.where(F.col("timestamp_ms").isNotNull() & is_object_line(value, F.col("_line_end"))).select(
         "ingest_date",
-        (clock_from_batch_key(F.col("batch_key")) - epoch_ms(probe["timestamp_ms"])).alias("lag_ms"),
+        (clock_from_batch_key(F.col("batch_key")) - epoch_ms(F.col("timestamp_ms"))).alias("lag_ms"),
     ).where(F.col("lag_ms").isNotNull())
     return posts.groupBy("ingest_date").agg(
         F.count(F.lit(1)).alias("posts"),

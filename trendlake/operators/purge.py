@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from trendlake.functions.posts import is_malformed
+from trendlake.functions.posts import is_object_line, parse_object
 from trendlake.operators.glued import glued_objects
 from trendlake.sources.tables import via_table
 
 _IDS = (
     "id BIGINT, retweeted_status STRUCT<id: BIGINT>, quoted_status STRUCT<id: BIGINT>, "
-    "delete STRUCT<status: STRUCT<id: BIGINT>>, _corrupt STRING"
+    "delete STRUCT<status: STRUCT<id: BIGINT>>"
 )
-_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 
 def _line_key() -> F.Column:
@@ -27,8 +26,8 @@ def post_references(bronze: DataFrame) -> DataFrame:
     objects = bronze.where(value.isNotNull()).select(
         _line_key().alias("line"), F.explode(F.coalesce(several, F.array(value))).alias("object")
     )
-    parsed = objects.select("line", "object", F.inline(F.array(F.from_json("object", _IDS, _OPTIONS))))
-    return parsed.where(~is_malformed(F.col("object"), F.col("_corrupt"))).select(
+    fields = F.inline(F.array(parse_object(F.col("object"), _IDS))).alias("id", "retweeted_status", "quoted_status", "delete", "_line_end")
+    return objects.select("line", "object", fields).where(is_object_line(F.col("object"), F.col("_line_end"))).select(
         "line", F.col("delete.status.id").alias("deletes"), F.array("id", "retweeted_status.id", "quoted_status.id").alias("holds")
     )
 

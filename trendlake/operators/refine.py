@@ -7,7 +7,7 @@ empty strings, so silver and bronze row counts always match.
 from pyspark.sql import DataFrame, functions as F
 
 from trendlake.functions.eventtime import epoch_ms_to_date
-from trendlake.functions.posts import is_malformed, parse_post, post_location, post_text
+from trendlake.functions.posts import is_object_line, parse_post, post_location, post_text, string_only
 from trendlake.functions.tags import extract_hashtags, join_tags_csv
 from trendlake.schemas import SILVER_COLUMNS
 
@@ -21,21 +21,20 @@ def with_post_fields(df: DataFrame, value_col: str = "value", author: bool = Fal
 
     The JSON is parsed once per row: the parsed struct goes through a one-element
     ``inline`` so the optimizer cannot copy the parse into every field access. A line
-    that is not a JSON object (null, blank, cut off) gives four nulls, even when the
-    reader salvaged fields before the break.
+    that is not JSON objects throughout (null, blank, cut off, text after an object) gives
+    four nulls, even when the reader salvaged fields before the break.
     """
-    parsed = F.inline(F.array(parse_post(F.col(value_col)))).alias(
-        "_timestamp_ms", "_text", "_extended_tweet", "_user", "_corrupt"
-    )
+    value = F.col(value_col)
+    parsed = F.inline(F.array(parse_post(value))).alias("_timestamp_ms", "_text", "_extended_tweet", "_user", "_line_end")
     # The flag is its own column so each row evaluates it once, not once per field.
-    flagged = df.select("*", parsed).withColumn("_ok", ~is_malformed(F.col(value_col), F.col("_corrupt")))
+    flagged = df.select("*", parsed).withColumn("_ok", is_object_line(value, F.col("_line_end")))
     ok = F.col("_ok")
     return flagged.select(
         *[F.col(c) for c in df.columns],
         F.when(ok, F.col("_timestamp_ms")).alias("timestamp_ms"),
         F.when(ok, F.col("_text")).alias("text"),
-        F.when(ok, F.col("_extended_tweet.full_text")).alias("full_text"),
-        F.when(ok, F.col("_user.location")).alias("location"),
+        F.when(ok, string_only(F.col("_extended_tweet.full_text"), value, "$.extended_tweet.full_text")).alias("full_text"),
+        F.when(ok, string_only(F.col("_user.location"), value, "$.user.location")).alias("location"),
         *([F.when(ok, F.col("_user.id")).alias("author")] if author else []),
     )
 
