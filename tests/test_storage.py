@@ -4,6 +4,7 @@ All rows are made up for the tests."""
 import datetime as dt
 import glob
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from trendlake.operators.bronze import classify_lines
 from trendlake.operators.trends import nest_window
 from trendlake.plans.bronze_jobs import write_quarantine
 from trendlake.schemas import SILVER
+from trendlake.sources import compaction
 from trendlake.sources.compaction import compact_bronze_date
 from trendlake.sources.feed import line_stream
 from trendlake.sources.lake import (
@@ -20,6 +22,7 @@ from trendlake.sources.lake import (
     land_bronze,
     overwrite_silver_dates,
     read_bronze,
+    read_bronze_date,
     read_gold,
     read_silver,
     stream_bronze,
@@ -85,6 +88,46 @@ def test_compaction_keeps_rows_and_other_dates(spark, scratch):
     assert compact_bronze_date(spark, root, "2026-05-07") is None
 
 
+def test_rows_that_land_after_a_compaction_count_whatever_their_clock(spark, scratch):
+    """Older, equal and newer batch clocks, also when the date is compacted again."""
+    root = f"{scratch}/bronze"
+    landed = []
+    for turn in range(3):
+        rows = [(f"turn {turn} batch {key}", D(2026, 5, 5), key) for key in ("00051", f"0{turn}04", "00052", f"0{turn}06")]
+        land_bronze(spark.createDataFrame(rows, "value string, ingest_date date, batch_key string"), root)
+        landed += rows
+        for _ in range(2):
+            assert sorted(map(tuple, read_bronze(spark, root).collect())) == sorted(landed)
+            assert sorted(map(tuple, read_bronze_date(spark, root, "2026-05-05").collect())) == sorted(landed)
+            compact_bronze_date(spark, root, "2026-05-05")
+
+
+def test_a_compacted_date_lists_none_of_its_old_folders(spark, scratch, monkeypatch):
+    root = f"{scratch}/bronze"
+    rows = [(f"v{i}", D(2026, 5, 4 + i % 2), str(i)) for i in range(20)]
+    land_bronze(spark.createDataFrame(rows, "value string, ingest_date date, batch_key string"), root)
+    monkeypatch.setattr(compaction, "SETTLED_MS", -10_000)  # the folders are only just written
+    compact_bronze_date(spark, root, "2026-05-05")
+    listed = []
+    list_folder = compaction._listed
+    monkeypatch.setattr(compaction, "_listed", lambda spark, path: listed.append(path) or list_folder(spark, path))
+    day = read_bronze_date(spark, root, "2026-05-05")
+    assert sorted(r.value for r in day.collect()) == sorted(v for v, d, _ in rows if d.day == 5)
+    assert not any("batch_key=" in path for path in [*listed, *day.inputFiles()])
+
+
+def test_many_small_batches_and_one_hot_batch_have_several_writers(spark, scratch):
+    def writers(root: str) -> int:
+        return len({re.search(r"part-(\d+)", name)[1] for name in glob.glob(f"{_local(root)}/*/*/*.json")})
+
+    date = F.lit("2026-05-05").cast("date").alias("ingest_date")
+    value, key = F.col("id").cast("string").alias("value"), F.reverse(F.col("id").cast("string")).alias("batch_key")
+    land_bronze(spark.range(200).coalesce(1).select(value, date, key), f"{scratch}/small")
+    land_bronze(spark.range(0, 40_000, 1, 8).select(value, date, F.lit("1").alias("batch_key")), f"{scratch}/hot")
+    assert writers(f"{scratch}/small") > 4 and writers(f"{scratch}/hot") > 2
+    assert len(glob.glob(f"{_local(scratch)}/small/*/*/*.json")) == 200
+
+
 def test_streams_read_every_row_once_after_compaction(spark, scratch):
     """On a lake that a streaming sink landed."""
     lines = [f"line {i}" for i in range(2000)]

@@ -1,5 +1,9 @@
 """Where jobs put their tables and checkpoints."""
 
+import os
+import subprocess
+import sys
+
 from trendlake.workspace import LakeLayout, new_run_folder, shared_root
 
 
@@ -16,3 +20,19 @@ def test_run_folders_are_fresh_and_under_the_shared_root(spark):
     root = shared_root(spark)
     a, b = new_run_folder(spark, "job"), new_run_folder(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+WRITING_JOB = """
+import sys
+from pyspark.sql import SparkSession
+from trendlake.plans.silver_jobs import rebuild_gold_batch
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+print("rows", rebuild_gold_batch(spark, sys.argv[1]).count() > 0)
+"""
+
+
+def test_a_local_session_needs_no_checkpoint_folder(data_root, tmp_path):
+    """In a process of its own, without the machine's Spark settings."""
+    env = {k: v for k, v in os.environ.items() if not k.startswith(("SPARK", "PYSPARK"))} | {"SPARK_CONF_DIR": str(tmp_path)}
+    ran = subprocess.run([sys.executable, "-c", WRITING_JOB, f"{data_root}/sf0.001"], env=env, capture_output=True, text=True, timeout=300)
+    assert "rows True" in ran.stdout, ran.stderr[-2000:]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendlake.schemas import BRONZE, BRONZE_LANDED, GOLD, SILVER, SILVER_COLUMNS
-from trendlake.sources.compaction import with_compacted
+from trendlake.sources.compaction import read_lake
 from trendlake.sources.layout import cluster_bronze_for_write, cluster_for_write
 
 # Default cadences: one-second landing batches, and gold once a minute.
@@ -30,10 +30,10 @@ def with_trigger(writer: DataStreamWriter, trigger: dict[str, Any] | None) -> Da
 # --- bronze -------------------------------------------------------------------------
 
 
-def land_bronze(df: DataFrame, root: str, mode: str = "append", files_per_batch: int | None = None) -> None:
+def land_bronze(df: DataFrame, root: str, mode: str = "append") -> None:
     """Batch write of envelopes (``value``) under ``ingest_date``/``batch_key`` folders."""
     (
-        cluster_bronze_for_write(df.select("value", "ingest_date", "batch_key"), files_per_batch)
+        cluster_bronze_for_write(df.select("value", "ingest_date", "batch_key"))
         .write.mode(mode)
         .partitionBy("ingest_date", "batch_key")
         .json(root)
@@ -45,7 +45,7 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
 
     Compacted dates are read from their large files.
     """
-    return with_compacted(spark, root, spark.read.schema(BRONZE_LANDED).json(root))
+    return read_lake(spark, root)
 
 
 def read_bare_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -59,12 +59,8 @@ def read_bare_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_bronze_date(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """Batch read of one landing date.
-
-    The whole root is read and pruned, so that files a streaming sink has not committed
-    stay invisible, as its log lies in the root.
-    """
-    return read_bronze(spark, root).where(F.col("ingest_date") == F.lit(day).cast("date"))
+    """Batch read of one landing date, without files that a streaming sink has not committed."""
+    return read_lake(spark, root, day)
 
 
 def stream_bronze(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

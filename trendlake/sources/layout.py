@@ -36,22 +36,15 @@ def cluster_for_write(df: DataFrame, col: str, files_per_key: int | None = None)
     return df.repartition(F.col(col), salt)
 
 
-def cluster_bronze_for_write(df: DataFrame, files_per_batch: int | None = None) -> DataFrame:
-    """Cluster a bronze write on its folder keys, (date, batch).
-
-    By default rows are rebalanced on both keys: every batch folder is written by one
-    task where it fits, adaptive execution sizes tasks by bytes and splits a batch too
-    large for one task, so a hot landing batch never sits on a single writer. With
-    ``files_per_batch`` each batch is instead hashed into exactly that many files over
-    the session's shuffle width.
+def cluster_bronze_for_write(df: DataFrame) -> DataFrame:
+    """Cluster a bronze write on its folder keys, (date, batch), over the session's shuffle width.
+
+    Writing a bronze lake is bound by the number of its folders, not by bytes, so adaptive
+    execution would leave all of them to one task. A batch goes to one writer for each task that
+    read a part of it, so a hot batch is split and no writer gets more of it than one task read.
     """
-    keys = [F.col("ingest_date"), F.col("batch_key")]
-    if files_per_batch is None:
-        return df.hint("rebalance", *keys)
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if files_per_batch > 1:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_batch))))
-    return df.repartition(width, *keys)
+    return df.withColumn("_reader", F.spark_partition_id()).repartition(width, "ingest_date", "batch_key", "_reader").drop("_reader")
 
 
 def bronze_layout_from_ms(df: DataFrame, clock_ms: Column) -> DataFrame:

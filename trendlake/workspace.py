@@ -30,9 +30,8 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="trendlake-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trendlake-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the whole cluster")
 
 
