@@ -14,10 +14,10 @@ from trendlake.schemas import SILVER_COLUMNS
 POST_FIELD_COLUMNS = ["timestamp_ms", "text", "full_text", "location"]
 
 
-def with_post_fields(df: DataFrame, value_col: str = "value", author: bool = False) -> DataFrame:
+def with_post_fields(df: DataFrame, value_col: str = "value", author: bool = False, post_id: bool = False) -> DataFrame:
     """Add the raw post fields ``timestamp_ms``, ``text``, ``full_text``, ``location``.
 
-    With ``author``, the author's id is added as well.
+    With ``author``, the author's id is added as well; with ``post_id``, the post's own.
 
     The JSON is parsed once per row: the parsed struct goes through a one-element
     ``inline`` so the optimizer cannot copy the parse into every field access. A line
@@ -25,7 +25,7 @@ def with_post_fields(df: DataFrame, value_col: str = "value", author: bool = Fal
     four nulls, even when the reader salvaged fields before the break.
     """
     value = F.col(value_col)
-    parsed = F.inline(F.array(parse_post(value))).alias("_timestamp_ms", "_text", "_extended_tweet", "_user", "_line_end")
+    parsed = F.inline(F.array(parse_post(value))).alias("_timestamp_ms", "_text", "_extended_tweet", "_user", "_id", "_line_end")
     # The flag is its own column so each row evaluates it once, not once per field.
     flagged = df.select("*", parsed).withColumn("_ok", is_object_line(value, F.col("_line_end")))
     ok = F.col("_ok")
@@ -36,6 +36,7 @@ def with_post_fields(df: DataFrame, value_col: str = "value", author: bool = Fal
         F.when(ok, string_only(F.col("_extended_tweet.full_text"), value, "$.extended_tweet.full_text")).alias("full_text"),
         F.when(ok, string_only(F.col("_user.location"), value, "$.user.location")).alias("location"),
         *([F.when(ok, F.col("_user.id")).alias("author")] if author else []),
+        *([F.when(ok, F.col("_id")).alias("post_id")] if post_id else []),
     )
 
 

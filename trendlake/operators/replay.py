@@ -64,9 +64,11 @@ def stored_occurrences(bronze: DataFrame, grain: str = "5m") -> DataFrame:
     return bronze.sparkSession.read.schema(occurrences.schema).parquet(path)
 
 
-def batch_watermarks(occurrences: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def batch_watermarks(occurrences: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, before_ms: int | None = None) -> DataFrame:
     """Per batch: ``watermark`` before it (null before any tagged post) and its own max.
 
+    ``before_ms`` is the latest event time before all these batches, if there were others.
+
     Batches with equal clocks count as simultaneous: neither sees the other.
     """
     batches = occurrences.groupBy("batch_key", "clock").agg(F.max("max_ms").alias("batch_max"))
@@ -78,11 +80,11 @@ def batch_watermarks(occurrences: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = bucket_max.select("bucket", F.max("m").over(earlier).alias("before_bucket"))
     joined = bucketed.join(prefix, "bucket")
-    seen = F.greatest(F.col("before_bucket"), F.col("before_in_bucket"))
+    seen = F.greatest(F.col("before_bucket"), F.col("before_in_bucket"), F.lit(before_ms).cast("long"))
     return joined.select("batch_key", "batch_max", (seen - F.lit(delay_ms)).alias("watermark"))
 
 
-def _with_watermarks(occurrences: DataFrame, delay_ms: int) -> DataFrame:
+def with_watermarks(occurrences: DataFrame, delay_ms: int, before_ms: int | None = None) -> DataFrame:
     """Attach each batch's watermark to its pre-aggregated occurrences.
 
     The watermark table has one row per landed batch. It is left to adaptive execution,
@@ -90,7 +92,7 @@ def _with_watermarks(occurrences: DataFrame, delay_ms: int) -> DataFrame:
     skewed partitions split) beyond that. Counting it up front would cost a full extra
     pass over bronze.
     """
-    marks = batch_watermarks(occurrences, delay_ms)
+    marks = batch_watermarks(occurrences, delay_ms, before_ms)
     return occurrences.join(marks.select("batch_key", "watermark"), "batch_key")
 
 
@@ -103,7 +105,7 @@ def replay_gold(bronze: DataFrame, grain: str = "5m", delay_ms: int = DEFAULT_DE
     """Gold as an append-mode watermarked stream would write it from landed batches."""
     size = grain_ms(grain)
     occ = stored_occurrences(bronze, grain)
-    marked = _with_watermarks(occ, delay_ms)
+    marked = with_watermarks(occ, delay_ms)
     window_end = F.col("start_ms") + F.lit(size)
     kept = marked.where(F.col("watermark").isNull() | (window_end > F.col("watermark")))
     counts = kept.groupBy("start_ms", "hashtags").agg(F.sum("n").cast("long").alias("count"))
@@ -121,7 +123,7 @@ def watermark_drops(bronze: DataFrame, grain: str = "5m", delay_ms: int = DEFAUL
     """Per landing date: timed occurrences, those the watermark drops, and how far the
     furthest dropped one was behind it."""
     size = grain_ms(grain)
-    marked = _with_watermarks(stored_occurrences(bronze, grain), delay_ms)
+    marked = with_watermarks(stored_occurrences(bronze, grain), delay_ms)
     dropped = F.col("watermark").isNotNull() & (F.col("start_ms") + F.lit(size) <= F.col("watermark"))
     return marked.groupBy("ingest_date").agg(
         F.sum("n").cast("long").alias("occurrences"),
@@ -134,7 +136,7 @@ def late_tag_share(bronze: DataFrame, grain: str = "5m", delay_ms: int = DEFAULT
     """Per tag: timed occurrences, those a watermark drops in landing order, and the
     dropped share, which shows the trends a live gold under-counts."""
     size = grain_ms(grain)
-    marked = _with_watermarks(stored_occurrences(bronze, grain), delay_ms)
+    marked = with_watermarks(stored_occurrences(bronze, grain), delay_ms)
     dropped = F.col("watermark").isNotNull() & (F.col("start_ms") + F.lit(size) <= F.col("watermark"))
     per_tag = marked.groupBy("hashtags").agg(
         F.sum("n").cast("long").alias("occurrences"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trendlake.operators import keywords
+from trendlake.operators.activity import author_sketches, distinct_authors
 from trendlake.operators.bronze import arrival_lag, author_reach, classify_lines, dedupe_posts, partition_profile, status_counts
 from trendlake.operators.glued import recover_glued
 from trendlake.operators.purge import purge_deleted
@@ -13,7 +14,7 @@ from trendlake.operators.refine import hashtag_lists, parse_post_fields as parse
 from trendlake.operators.trends import tag_occurrences, windowed_tag_counts
 from trendlake.schemas import BRONZE_LANDED
 from trendlake.sources.lake import land_bronze, overwrite_silver_dates, read_silver
-from trendlake.sources.tables import read_table
+from trendlake.sources.tables import read_table, via_table
 from trendlake.workspace import new_run_folder
 
 
@@ -170,3 +171,9 @@ def purge_deleted_posts(spark: SparkSession, folder: str) -> DataFrame:
     bronze = spark.read.schema(BRONZE_LANDED).parquet(f"{run}/bronze").select(*BRONZE_LANDED.names)
     overwrite_silver_dates(project_silver(bronze.select("value")), f"{run}/silver")
     return bronze
+
+
+def rolling_day_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour by hour, about how many authors posted in the last 24 hours; one summary per hour is stored."""
+    sketches = via_table(author_sketches(bronze_table(spark, folder)), f"{new_run_folder(spark, 'authors')}/hours")
+    return distinct_authors(sketches, 24)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from trendlake.functions.eventtime import epoch_ms_to_date, epoch_ms_to_timestamp
 from trendlake.functions.posts import encode_json
 from trendlake.operators import silver as ops
+from trendlake.operators.activity import active_spells, add_scores, top_scores
 from trendlake.operators.reports import peak_tag_counts, top_tags
 from trendlake.operators.trends import (
     flatten_window,
@@ -17,7 +18,7 @@ from trendlake.operators.trends import (
 )
 from trendlake.schemas import SILVER, SILVER_COLUMNS
 from trendlake.sources.lake import read_gold, write_gold
-from trendlake.sources.tables import read_table
+from trendlake.sources.tables import read_table, via_table
 from trendlake.workspace import new_run_folder
 
 HOT_TAG = "#orbitfest"
@@ -118,3 +119,14 @@ def location_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
 def related_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """What a trend is about: the ten tags most often used in the same post as each tag."""
     return ops.related_tags(silver_table(spark, folder))
+
+
+def tag_active_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """When each tag was alive: its spells of use, ended by more than 30 minutes of silence."""
+    return active_spells(silver_table(spark, folder))
+
+
+def trending_now(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten hottest tags when each use loses half its weight every hour; all scores are stored."""
+    scores = via_table(add_scores(None, silver_table(spark, folder)), f"{new_run_folder(spark, 'trending')}/scores")
+    return top_scores(scores)

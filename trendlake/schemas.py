@@ -7,8 +7,8 @@ inference (a grain label such as ``1d`` would otherwise read back as a number, a
 
 from pyspark.sql import types as T
 
-# The leaf paths of a post that the lake uses. Every leaf is a string, so a JSON
-# number such as ``"timestamp_ms": 1704067200000`` arrives as its digits.
+# The leaf paths of a post that the lake uses. Every leaf but the post's id is a string, so a
+# JSON number such as ``"timestamp_ms": 1704067200000`` arrives as its digits.
 POST = T.StructType(
     [
         T.StructField("timestamp_ms", T.StringType()),
@@ -17,6 +17,7 @@ POST = T.StructType(
             "extended_tweet", T.StructType([T.StructField("full_text", T.StringType())])
         ),
         T.StructField("user", T.StructType([T.StructField("location", T.StringType()), T.StructField("id", T.StringType())])),
+        T.StructField("id", T.LongType()),
     ]
 )
 
