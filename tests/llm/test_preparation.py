@@ -3,8 +3,11 @@
 import glob
 import os
 import re
+import tracemalloc
+import uuid
 import zlib
 from collections import defaultdict
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -90,6 +93,21 @@ def test_benchmark_matches(spark, monkeypatch, block):
     assert {(m["item"], m["at"], m["item_at"], m["words"]) for m in longest} == {("1", 1, 3, 22), ("5", 1, 3, 22), ("10", 18, 0, 10)}
 
 
+def test_benchmark_matches_in_repetitive_texts(spark):
+    """Random texts over few words against brute force, and a long one of a single word in little memory."""
+    rng = np.random.default_rng(9)
+    draw = lambda n: " ".join(rng.choice(["0", "1"], n, p=[0.8, 0.2]))
+    items, texts = [(i, draw(int(rng.integers(1, 40)))) for i in range(12)], [draw(int(rng.integers(1, 120))) for _ in range(60)]
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tests).collect()
+    assert [(r.n_words, r.n_hit, r.items) for r in sorted(found, key=lambda r: r.id)] == leaks_by_hand(texts, items)
+    tracemalloc.start()
+    sizes, matches = decontaminate.TestSet([b"0 " * 900], 10).matches([b"0 " * 60_000])
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+    assert sizes.tolist() == [60_000] and len(matches) == 67 and set(matches[:, 4].tolist()) == {900}
+
+
 def test_quality_separates_held_out_documents(spark, texts, docs):
     rng = np.random.default_rng(2)
     words = ["the", "river", "stone", "walks", "under", "green", "light", "slowly"]
@@ -136,6 +154,34 @@ def test_conversation_round_trip(spark):
     assert got[None].trained == "kept"
 
 
+def warc_records(data: bytes) -> list[tuple[dict[str, str], bytes]]:
+    """The headers and the content of each record of a WARC file."""
+    records = []
+    while data:
+        head, data = data.split(b"\r\n\r\n", 1)
+        version, *lines = head.decode().split("\r\n")
+        headers = dict(line.split(": ", 1) for line in lines)
+        size = int(headers["Content-Length"])
+        assert version == "WARC/1.1" and len(headers) == len(lines) and data[size : size + 4] == b"\r\n\r\n"
+        records.append((headers, data[:size]))
+        data = data[size + 4 :]
+    return records
+
+
+def test_archives_can_be_read(spark, scratch):
+    """Equal pages, an address with line breaks, empty and null fields; all made up."""
+    pages = [(1, "http://example.org/", "<p>é</p>")] * 3 + [(2, "http://example.org/a\r\nWARC-Type: x", "a\r\n\r\nb"), (None, None, None), (3, "u", "")]
+    at = datetime(2026, 5, 4, 12, tzinfo=UTC)
+    warc.write_archive(warc.archive(spark.createDataFrame(pages, "page_id long, url string, html string"), captured=at), scratch)
+    (path,) = glob.glob(f"{scratch}/file=0/part-*")
+    with open(path, "rb") as f:
+        records = warc_records(f.read())
+    assert sorted(body for _, body in records) == sorted((html or "").encode() for _, _, html in pages)
+    assert len({uuid.UUID(h["WARC-Record-ID"][10:-1]) for h, _ in records}) == len(pages)
+    assert {(h["WARC-Type"], h["WARC-Date"]) for h, _ in records} == {("resource", "2026-05-04T12:00:00Z")}
+    assert "http://example.org/a%0D%0AWARC-Type: x" in {h["WARC-Target-URI"] for h, _ in records}
+
+
 def test_archive_files_and_fixity(spark, scratch):
     pages = [(i, f"http://example.org/{i % 7}", None if i == 3 else "é<p>" * (i * 40)) for i in range(60)] + [(60, None, "")]
     records = warc.archive(spark.createDataFrame(pages, "page_id long, url string, html string"))

@@ -3,9 +3,9 @@
 Each group of documents (a shard) gets an array of its word suffixes, sorted by a 64-bit hash
 of their first words: as many as make a hit. Suffixes that begin with the same words are thus
 neighbours, but not in the order of their words. Every suffix of every test item is looked up
-in the array by binary search. Neighbouring hits on the same alignment join into the longest
-verbatim matches, with their places in the document and in the item. Documents never leave
-their task.
+in the array by binary search, and hits that have different words before them begin a verbatim
+match, which a second search extends as far as it goes. So a match costs the same whatever its
+length, also in texts that repeat themselves. Documents never leave their task.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.hashing import byte_class, in_groups, split_words, window_hashes
+from trendlake.llm.hashing import byte_class, in_groups, range_sums, split_words, window_hashes
 
 #: A word is a run of ASCII digits, letters (after lower-casing) and non-ASCII characters.
 WORD_BYTES = byte_class(bytes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]))
@@ -42,49 +42,102 @@ def _suffixes(owner: np.ndarray, words: np.ndarray, length: int) -> tuple[np.nda
     return places, window_hashes(words, length)[places]
 
 
+class Words:
+    """The words of several texts, ready to compare stretches of any length."""
+
+    def __init__(self, texts: list[bytes]):
+        self.owner, self.hashes = _words(texts)
+        self.sizes = np.bincount(self.owner, minlength=len(texts))
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.last = (self.first + self.sizes)[self.owner]
+        self.sums = range_sums(self.hashes)
+
+    def before(self, places: np.ndarray, none: int) -> np.ndarray:
+        """The word before each place, or ``none`` at the start of a text."""
+        return np.where(places == self.first[self.owner[places]], np.uint64(none), self.hashes[places - 1])
+
+
+def common_words(a: Words, at: np.ndarray, b: Words, b_at: np.ndarray, known: int) -> np.ndarray:
+    """How many words agree from each pair of places on; at least ``known`` do."""
+    low, high = np.full(len(at), known), np.minimum(a.last[at] - at, b.last[b_at] - b_at)
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        same = a.sums(at, middle) == b.sums(b_at, middle)
+        low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+    return low
+
+
+def covering(matches: np.ndarray) -> np.ndarray:
+    """Of rows ``text``, ``item``, ``at``, ``item_at``, ``words``, the fewest that cover as much of each text with each item."""
+    order = np.lexsort((-matches[:, 4], matches[:, 2], matches[:, 1], matches[:, 0]))
+    kept: list[int] = []
+    pair, end, best, reach = None, 0, -1, 0
+
+    def keep() -> int:
+        if best >= 0:
+            kept.append(best)
+        return reach
+
+    for row, (text, item, at, _, words) in zip(order.tolist(), matches[order].tolist()):
+        if (text, item) != pair:
+            keep()
+            pair, end, best, reach = (text, item), 0, -1, 0
+        if best >= 0 and at > end:  # what begins later can't stand in for the best match so far
+            end, best = keep(), -1
+        if at + words > max(end, reach):
+            if best < 0 and at > end:
+                end = at
+            best, reach = row, at + words
+    keep()
+    return matches[kept]
+
+
 class TestSet:
     """The suffixes of all test items, by the number of words that make a hit."""
 
     __test__ = False
 
     def __init__(self, texts: list[bytes], window: int):
-        item, words = _words(texts)
-        self.first = np.searchsorted(item, np.arange(len(texts)))
-        sizes = np.bincount(item, minlength=len(texts))
+        self.words = Words(texts)
+        item, sizes = self.words.owner, self.words.sizes
         self.suffixes = []
         for length in sorted(set(np.minimum(sizes[sizes > 0], window).tolist())):
-            places, keys = _suffixes(item, words, length)
+            places, keys = _suffixes(item, self.words.hashes, length)
             whole = np.minimum(sizes[item[places]], window) == length
             places, keys = places[whole], keys[whole]
-            self.suffixes.append((length, item[places], places - self.first[item[places]], keys))
+            order = np.argsort(keys, kind="stable")
+            self.suffixes.append((length, places[order], keys[order]))
 
     def matches(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Words per text, and the longest matches as rows: text, item, word in text, word in item, words."""
-        owner, words = _words(texts)
-        first = np.searchsorted(owner, np.arange(len(texts)))
-        found = [np.zeros((0, 5), np.int64)]
-        for length, items, at, keys in self.suffixes:
-            places, own = _suffixes(owner, words, length)
-            suffix_array = np.argsort(own, kind="stable")
-            own = own[suffix_array]
-            low, high = np.searchsorted(own, keys, "left"), np.searchsorted(own, keys, "right")
-            hits = high - low
-            if not hits.any():
+        """Words per text, and longest matches that cover all hits, as rows: text, item, word in text, word in item, words."""
+        own, found = Words(texts), [np.zeros((0, 5), np.int64)]
+        for length, tests, keys in self.suffixes:
+            places, hashes = _suffixes(own.owner, own.hashes, length)
+            suffix_array = np.argsort(hashes, kind="stable")
+            places, hashes = places[suffix_array], hashes[suffix_array]
+            some = np.searchsorted(hashes, keys, "left") < np.searchsorted(hashes, keys, "right")
+            if not some.any():
                 continue
-            test = np.repeat(np.arange(len(keys)), hits)
-            rank = np.arange(len(test)) - np.repeat(np.cumsum(hits) - hits, hits) + low[test]
-            place = places[suffix_array[rank]]
-            text, item, item_at = owner[place], items[test], at[test]
-            text_at = place - first[text]
-            order = np.lexsort((text_at, text_at - item_at, item, text))
-            text, item, text_at, item_at = (x[order] for x in (text, item, text_at, item_at))
-            new = np.ones(len(order), bool)
-            new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(text_at - item_at) != 0) | (np.diff(text_at) != 1)
-            starts = np.flatnonzero(new)
-            runs = np.diff(np.append(starts, len(order))) + length - 1
-            found.append(np.stack([text[starts], item[starts], text_at[starts], item_at[starts], runs], axis=1))
-        matches = np.concatenate(found)
-        return np.bincount(owner, minlength=len(texts)), matches[np.argsort(matches[:, 0], kind="stable")]
+            tests, keys = tests[some], keys[some]
+            held = np.isin(hashes, keys)
+            places, hashes = places[held], hashes[held]
+            # Both sides by leading words, then by the word before; texts and items begin with words of their own.
+            _, group = np.unique(np.concatenate([hashes, keys]), return_inverse=True)
+            words, before = np.unique(np.concatenate([own.before(places, 1), self.words.before(tests, 2)]), return_inverse=True)
+            both = group * len(words) + before
+            order = np.argsort(both[: len(places)], kind="stable")
+            places, ours, theirs = places[order], both[: len(places)][order], both[len(order) :]
+            start = group[len(order) :] * len(words)
+            # Every equal suffix but those with the same word before them, which belong to an earlier start.
+            cuts = [np.searchsorted(ours, x) for x in (start, theirs, theirs + 1, start + len(words))]
+            for low, high in ((cuts[0], cuts[1]), (cuts[2], cuts[3])):
+                test = np.repeat(np.arange(len(tests)), high - low)
+                rank = np.arange(len(test)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[test]
+                at, item_at = places[rank], tests[test]
+                text, item = own.owner[at], self.words.owner[item_at]
+                size = common_words(own, at, self.words, item_at, length)
+                found.append(np.stack([text, item, at - own.first[text], item_at - self.words.first[item], size], axis=1))
+        return own.sizes, covering(np.concatenate(found))
 
 
 def _with_matches(rows: DataFrame, ids: list[str | None], tests: list[bytes], window: int) -> DataFrame:
@@ -118,7 +171,8 @@ def benchmark_matches(
     """``rows`` (with a binary column ``text``) with ``n_words`` and ``matches``.
 
     A match is a run of at least ``window`` words that a document and an item share; an item
-    of fewer words matches as a whole. Letters A to Z compare without case. The test set is
+    of fewer words matches as a whole. Where matches with one item overlap, those are kept that
+    cover the same words with the fewest. Letters A to Z compare without case. The test set is
     read in blocks of bounded size, each in its own pass over the same rows, so neither side
     has to fit anywhere as a whole. Null texts have no words; an item without an id still
     matches.

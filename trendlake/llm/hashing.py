@@ -7,6 +7,8 @@ whatever its length. Two different windows share a hash with a chance of about 2
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
@@ -55,6 +57,12 @@ def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def range_sums(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and lengths to hashes of these ranges of ``values``, comparable between arrays."""
+    sums, back = _prefix_sums(values), _shift_back(len(values) + 1)
+    return lambda starts, lengths: (sums[starts + lengths] - sums[starts]) * back[starts]
+
+
 def byte_class(pattern_bytes: bytes) -> np.ndarray:
     """A 256-entry table that is true for the given bytes."""
     table = np.zeros(256, bool)
