@@ -18,6 +18,8 @@ from trendlake.operators.trends import flatten_window
 from trendlake.plans import bronze_jobs, state_jobs
 from trendlake.schemas import BRONZE_LANDED, SILVER
 from trendlake.sources.lake import AVAILABLE_NOW, gold_sink, read_gold, stream_silver
+from trendlake.streaming.capture import capture_stream, cut_capture, play_capture
+from trendlake.streaming.changes import changes_stream, latest_counts
 from trendlake.streaming.jobs import aggregate_stream, run_to_end
 from trendlake.streaming.late_posts import full_windows, late_ledger
 from trendlake.streaming.open_windows import open_windows
@@ -159,3 +161,60 @@ def test_authors_within_five_percent(spark, folder, hours):
     got = {r.hour: r.authors for r in distinct_authors(author_sketches(bronze_jobs.bronze_table(spark, folder)), hours).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
+
+
+def test_a_replay_goes_on_where_it_stopped(spark, scratch):
+    lines = [(i, START + dt.timedelta(minutes=25 * i), f" line {i}\r") for i in range(12) if i not in (5, 6, 7)]
+    frame = spark.createDataFrame(lines, "line_no long, received_at timestamp, line string")
+    cut_capture(frame, f"{scratch}/capture")
+    batches = []
+    for spans in (2, None, None):
+        feed = capture_stream(spark, f"{scratch}/feed", frame.schema)
+        job = feed.writeStream.foreachBatch(lambda batch, number: batches.append([tuple(r) for r in batch.orderBy("line_no").collect()]))
+        query = job.option("checkpointLocation", f"{scratch}/checkpoint").start()
+        play_capture(spark, f"{scratch}/capture", f"{scratch}/feed", [query], spans)
+        query.stop()
+    hours = sorted({at.hour for _, at, _ in lines})
+    assert [b for b in batches if b] == [[(*line, n) for line in lines if line[1].hour == hour] for n, hour in enumerate(hours)]
+
+
+def test_repeating_a_trigger_changes_no_count(spark, scratch):
+    for posts in ([(0, "#aa,#aa"), (7, "#bb")], [(1, "#aa"), (60, "#cc")]):
+        rows = [(str(1_777_852_800_000 + m * MINUTE), None, "", "", tags) for m, tags in posts]
+        spark.createDataFrame(rows, SILVER).write.mode("append").parquet(f"{scratch}/silver")
+        run_to_end(changes_stream(stream_silver(spark, f"{scratch}/silver"), f"{scratch}/changes", f"{scratch}/checkpoint", trigger=AVAILABLE_NOW))
+    counts = lambda: {(r.hashtags, r["count"]) for r in latest_counts(spark, f"{scratch}/changes").collect()}
+    assert counts() == {("#aa", 3), ("#bb", 1), ("#cc", 1)}
+    last = spark.read.parquet(f"{scratch}/changes/trigger=1")
+    assert {r.hashtags for r in last.collect()} == {"#aa", "#cc"}
+    spark.createDataFrame(last.collect(), last.schema).write.mode("overwrite").parquet(f"{scratch}/changes/trigger=1")
+    assert counts() == {("#aa", 3), ("#bb", 1), ("#cc", 1)}
+
+
+def test_feed_outages(spark, folder):
+    lines = sorted(duckdb.sql(f"select make_timestamp(epoch_us(received_at)), line from '{folder}/feed_lines.parquet'").fetchall())
+    written = [(at, bf.valid_ms(bf.timestamp_text(bf.first_object(line)))) for at, line in lines]
+    expected = collections.Counter()
+    for (start, _), (end, _) in zip(lines, lines[1:]):
+        if end - start > dt.timedelta(minutes=10):
+            late = sum(at >= end and ms is not None and start < EPOCH + dt.timedelta(milliseconds=ms) < end for at, ms in written)
+            expected[start, end, late] += 1
+    assert_same_rows(expected, rows_of(bronze_jobs.feed_outages(spark, folder).collect()), "outages")
+
+
+def fields_by_hand(obj, above=""):
+    kinds = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+    own = {(above + name, kinds[type(value)]) for name, value in obj.items()}
+    return own.union(*(fields_by_hand(value, f"{above}{name}.") for name, value in obj.items() if isinstance(value, dict)))
+
+
+def test_bronze_field_census(spark, folder):
+    counts = collections.Counter()
+    for value, day, _ in _bronze(folder):
+        if value is not None and bf.only_objects(value):
+            counts.update((day, *field) for field in fields_by_hand(bf.first_object(value)))
+    first = {}
+    for day, *field in sorted(counts):
+        first.setdefault(tuple(field), day)
+    expected = collections.Counter((day, *field, n, first[tuple(field)] == day) for (day, *field), n in counts.items())
+    assert_same_rows(expected, rows_of(bronze_jobs.bronze_field_census(spark, folder).collect()), "fields")

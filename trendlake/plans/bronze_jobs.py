@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from trendlake.operators import keywords
 from trendlake.operators.activity import author_sketches, distinct_authors
 from trendlake.operators.bronze import arrival_lag, author_reach, classify_lines, dedupe_posts, partition_profile, status_counts
+from trendlake.operators.feed_health import feed_outages as outages, field_census
 from trendlake.operators.glued import recover_glued
 from trendlake.operators.purge import purge_deleted
 from trendlake.operators.replay import late_tag_share as replay_late_tag_share, replay_gold, watermark_drops
@@ -177,3 +178,13 @@ def rolling_day_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Hour by hour, about how many authors posted in the last 24 hours; one summary per hour is stored."""
     sketches = via_table(author_sketches(bronze_table(spark, folder)), f"{new_run_folder(spark, 'authors')}/hours")
     return distinct_authors(sketches, 24)
+
+
+def bronze_field_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing date, every field of the bronze objects with its type, and whether it is new."""
+    return field_census(bronze_table(spark, folder))
+
+
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When nothing arrived for more than ten minutes, and how many posts of that time came in later."""
+    return outages(read_table(spark, folder, "feed_lines"))
