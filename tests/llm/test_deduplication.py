@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from trendlake.llm import exact, lines, passages, simhash, suffixes
+from trendlake.llm import blocks, exact, lines, passages, simhash, suffixes
+from trendlake.llm.blocks import SLICE_KEYS, KeySearch, block_bytes
 from trendlake.llm.components import connected_components
 from trendlake.llm.golay import codeword_indexes
 from trendlake.workspace import new_run_folder
@@ -127,6 +128,31 @@ def test_cover_holds_every_distance():
     assert {(a - b) % suffixes.PERIOD for a in suffixes.COVER for b in suffixes.COVER} == set(range(suffixes.PERIOD))
 
 
+def test_key_searches_grow_evenly():
+    """Bytes sent for each of a block's keys, with some 64 for every run of keys that it sends."""
+    for gigabytes in (1, 4, 5, 20, 60, 100, 300, 700, 1000):
+        size = gigabytes << 30
+        search, keys = KeySearch.sized(size // 4), block_bytes(size) // 8
+        assert size // 4 >> search.slice_bits <= SLICE_KEYS and search.cell_bits == 64
+        assert search.width + 64 * min(1, (1 << search.slice_bits) / keys) < 12
+
+
+@pytest.mark.parametrize("bits", [8, 9, 12, 15])
+@pytest.mark.parametrize("width", [1, 4, 7])
+def test_marks_find_their_keys(spark, monkeypatch, bits, width):
+    """Blocks of random keys, of which neighbouring blocks share some."""
+    pool = np.random.default_rng(2).integers(0, 2**64, 3000, dtype=np.uint64)
+    own = [pool[i * 500 : i * 500 + 600] for i in range(6)]
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1)
+    rows = blocks.text_blocks(spark.range(6).coalesce(1).selectExpr("id", "string(id) AS text"), "id", "text", f"{new_run_folder(spark, 'test')}/blocks")
+    search = KeySearch(bits, width)
+    marks = {r.block: r.marks for r in search.marks(rows, lambda block: [own[block.number]]).collect()}
+    cells = [search.cells(keys) for keys in own]
+    for i, keys in enumerate(own):
+        shared = np.isin(cells[i], np.concatenate([c for j, c in enumerate(cells) if j != i]))
+        assert (search.marked(0, keys, [m.asDict() for m in marks[i]]) == shared).all() and shared.sum() >= 100
+
+
 def test_repeated_passages(docs, texts):
     words = [WORD.findall(t or "") for t in texts]
     seen = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))

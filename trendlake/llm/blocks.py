@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from trendlake.llm.staging import written
 
-#: Text bytes per block; a longer document is a block of its own.
-BLOCK_BYTES = 1 << 21
-#: Keys that a slice holds on average at most.
-SLICE_KEYS = 1 << 22
+#: Text bytes per block; a longer document is a block of its own. Large corpora have larger blocks,
+#: as these are cut into more slices.
+BLOCK_BYTES, LARGEST_BLOCK = 1 << 21, 1 << 23
+#: Keys that a slice holds on average at most, and the bits that choose a slice at least.
+SLICE_KEYS, LEAST_SLICE_BITS = 1 << 22, 8
 
 #: For each part, keys and the number of the block (or line) that holds each: which keys are marked?
 Rule = Callable[[dict[int, tuple[np.ndarray, np.ndarray]]], dict[int, np.ndarray]]
@@ -50,8 +51,21 @@ class TextBlock:
         return [left[a:b] for a, b in zip(ends[self.starts].tolist(), ends[self.starts + self.sizes].tolist())]
 
 
-def text_blocks(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
-    """Writes ``docs`` as compressed blocks, numbered in the order of the rows; null texts are empty."""
+def block_bytes(total: int) -> int:
+    """The size of a block for so many text bytes: from 64 GB on it grows with the square root of the corpus."""
+    return min(LARGEST_BLOCK, max(BLOCK_BYTES, int(BLOCK_BYTES * (total / (64 << 30)) ** 0.5)))
+
+
+def text_bytes(docs: DataFrame, text_col: str) -> int:
+    return docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+
+
+def text_blocks(docs: DataFrame, id_col: str, text_col: str, path: str, total: int | None = None) -> DataFrame:
+    """Writes ``docs`` as compressed blocks, numbered in the order of the rows; null texts are empty.
+
+    ``total`` is their ``text_bytes``, for callers whose rows are costly to make.
+    """
+    most = block_bytes(text_bytes(docs, text_col) if total is None else total)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     schema = rows.select(
         F.lit(0).cast("long").alias("block"), F.array("id").alias("ids"), F.array(F.lit(0).cast("long")).alias("sizes"), F.col("text").alias("body")
@@ -70,7 +84,7 @@ def text_blocks(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataF
             low = 0
             for i, text in enumerate(batch.column(1)):
                 size = len(text.as_buffer())
-                if texts and total + size > BLOCK_BYTES:
+                if texts and total + size > most:
                     ids.append(batch.column(0).slice(low, i - low))
                     yield block()
                     number, ids, texts, total, low = number + 1, [], [], 0, i
@@ -134,16 +148,20 @@ class KeySearch:
     @classmethod
     def sized(cls, keys: int, spare_bits: int | None = None) -> KeySearch:
         """For about ``keys`` keys; all 64 bits, or with ``spare_bits`` so many more than it takes to count them."""
-        bits = 8 * max(1, -(-(keys // SLICE_KEYS).bit_length() // 8))
-        exact = 8 - bits // 8
+        bits = max(LEAST_SLICE_BITS, (keys // SLICE_KEYS).bit_length())
+        exact = -(-(64 - bits) // 8)
         return cls(bits, exact if spare_bits is None else min(exact, max(1, -(-(keys.bit_length() + spare_bits - bits) // 8))))
 
+    @property
+    def cell_bits(self) -> int:
+        return min(64, self.slice_bits + 8 * self.width)
+
     def cells(self, keys: np.ndarray) -> np.ndarray:
-        """The compared part of each key."""
-        return keys >> np.uint64(64 - self.slice_bits - 8 * self.width)
+        """The compared part of each key. Its last ``width`` bytes are sent; the slice tells the rest."""
+        return keys >> np.uint64(64 - self.cell_bits)
 
     def _cuts(self, cells: np.ndarray) -> np.ndarray:
-        return np.searchsorted(cells >> np.uint64(8 * self.width), np.arange((1 << self.slice_bits) + 1, dtype=np.uint64))
+        return np.searchsorted(cells >> np.uint64(self.cell_bits - self.slice_bits), np.arange((1 << self.slice_bits) + 1, dtype=np.uint64))
 
     def marks(self, blocks: DataFrame, keys_of: Callable[[TextBlock], list[np.ndarray]], rule: Rule = repeated) -> DataFrame:
         """``block`` and ``marks`` for all blocks with a marked key; ``keys_of`` gives the keys of each part."""

@@ -15,6 +15,8 @@ BASE = 0x9E3779B97F4A7C15
 #: Windows hashed at a time; bounds the working memory of long inputs.
 STEP = 1 << 18
 BYTE_VALUES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
+#: For a second, independent hash of the same bytes.
+OTHER_VALUES = np.random.default_rng(8).integers(0, 2**64, 256, dtype=np.uint64)
 
 _tables: dict[int, np.ndarray] = {}
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.blocks import KeySearch, TextBlock, held_earlier, over_blocks, text_blocks, total_bytes, with_marks
+from trendlake.llm.blocks import KeySearch, TextBlock, held_earlier, over_blocks, text_blocks, text_bytes, total_bytes, with_marks
 from trendlake.llm.hashing import byte_class, scramble, split_words, window_powers
 from trendlake.llm.staging import written
 from trendlake.workspace import new_run_folder
@@ -250,7 +250,7 @@ def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     folder = new_run_folder(spark, "lines")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select(id_col, text_col).repartitionByRange(tasks, id_col).sortWithinPartitions(id_col)
-    blocks = text_blocks(ordered, id_col, text_col, f"{folder}/blocks")
+    blocks = text_blocks(ordered, id_col, text_col, f"{folder}/blocks", text_bytes(docs, text_col))
     size = total_bytes(blocks)
     exact, rough = KeySearch.sized(size // 64), KeySearch.sized(size // 8, SPARE_BITS)
     common = spark.sparkContext.broadcast(word_commonness(blocks))

@@ -2,7 +2,7 @@
 
 Every partition of texts sketches how often each window of words occurs. The sketches are
 merged slice by slice; a merged count is never too small, so a window counted once is unique.
-Only windows that are estimated to repeat are then grouped by their full hash.
+Only windows that are estimated to repeat are then grouped by two hashes of 64 bits each.
 """
 
 from __future__ import annotations
@@ -23,16 +23,19 @@ from trendlake.workspace import new_run_folder
 WORD_BYTES = ~byte_class(b" \t\n\x0b\x0c\r")
 #: Added to a window's hash for each row of the sketch, which then has cells of its own.
 ROWS = (0, 0x5851F42D4C957F2D)
+#: Changes words' hashes for a second, independent hash of a window.
+OTHER = 0x2545F4914F6CDD1D
 #: The sketch has about this many bits more than it takes to count the windows.
 SPARE_BITS = 3
 
 
-def _windows(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words' starts and ends, then first words and hashes of windows within one document."""
+def _windows(block: TextBlock, length: int, other: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words' starts and ends, then first words and hashes of windows within one document; with ``other``, a second hash too."""
     starts, ends, words = split_words(block.data, WORD_BYTES)
     owner = np.searchsorted(block.starts, starts, side="right")
     first = np.flatnonzero(owner[: max(0, len(owner) - length + 1)] == owner[length - 1 :])
-    return starts, ends, first, window_hashes(words, length)[first]
+    second = window_hashes(scramble(words + np.uint64(OTHER)), length)[first] if other else first
+    return starts, ends, first, window_hashes(words, length)[first], second
 
 
 def _cells(hashes: np.ndarray) -> list[np.ndarray]:
@@ -57,14 +60,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return np.logical_and.reduce(rows)
 
     def suspect_keys(block: TextBlock) -> list[np.ndarray]:
-        hashes = _windows(block, length)[3]
-        return [hashes[suspects(block, hashes)]]
+        *_, hashes, second = _windows(block, length, other=True)
+        suspected = suspects(block, hashes)
+        return [hashes[suspected], second[suspected]]
 
     def clean(block: TextBlock) -> Iterator[pa.RecordBatch]:
-        starts, ends, first, hashes = _windows(block, length)
+        starts, ends, first, hashes, second = _windows(block, length, other=True)
         suspected = suspects(block, hashes)
-        first, hashes = first[suspected], hashes[suspected]
-        again = exact.marked(0, hashes, block.marks[1], twice=True)
+        again = np.logical_and(*(exact.marked(part, keys[suspected], block.marks[1], twice=True) for part, keys in enumerate((hashes, second))))
+        first = first[suspected]
         removed = covered(len(starts), first[again], length)
         owner = np.searchsorted(block.starts, starts, side="right") - 1
         words, gone = (np.bincount(x, minlength=len(block.ids)) for x in (owner, owner[removed]))

@@ -4,7 +4,7 @@ A difference cover holds so few residues that only every ninth suffix is a sampl
 two places of a text have a common distance to a sample of theirs. Samples are compared first.
 Where no sample near a place recurs, no long string that begins there can recur. The suffixes
 that are left are dealt into buckets by their leading bits, and one bucket is sorted at a time.
-Bounded suffixes are compared by 64-bit hashes of their bytes.
+Bounded suffixes are compared by a 64-bit hash of their bytes, and those found equal by a second one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.blocks import KeySearch, TextBlock, covered, over_blocks, text_blocks, total_bytes, with_marks
-from trendlake.llm.hashing import BYTE_VALUES, window_hashes
+from trendlake.llm.hashing import BYTE_VALUES, OTHER_VALUES, window_hashes
 from trendlake.llm.staging import written
 from trendlake.workspace import new_run_folder
 
@@ -77,13 +77,19 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def in_round(keys: np.ndarray, turn: int) -> np.ndarray:
         return keys % np.uint64(ROUNDS) == turn
 
-    def clean(block: TextBlock) -> Iterator[pa.RecordBatch]:
+    def equal_suffixes(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """Places of suffixes that a bucket holds twice, and the second hash of their bytes."""
         at, keys = open_suffixes(block)
         again = np.zeros(len(keys), bool)
-        for turn, marks in enumerate(block.marks[1:]):
+        for turn, marks in enumerate(block.marks[1 : ROUNDS + 1]):
             own = in_round(keys, turn)
             again[own] = exact.marked(0, keys[own], marks, twice=True)
-        removed = covered(len(block.data), at[again], length)
+        at = at[again]
+        return at, window_hashes(OTHER_VALUES[block.data], length)[at] if len(at) else keys[:0]
+
+    def clean(block: TextBlock) -> Iterator[pa.RecordBatch]:
+        at, keys = equal_suffixes(block)
+        removed = covered(len(block.data), at[exact.marked(0, keys, block.marks[-1], twice=True)], length)
         ends = np.concatenate([[0], np.cumsum(removed)])
         gone = ends[block.starts + block.sizes] - ends[block.starts]
         begins = np.concatenate([[0], np.cumsum(removed & ~np.concatenate([[False], removed[:-1]]))])
@@ -101,6 +107,8 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
         repeats = written(exact.marks(ranked, bucket_keys), f"{folder}/repeats-{turn}")
         marked = with_marks(marked, repeats, turn + 1)
+    sure = written(exact.marks(marked, lambda block: [equal_suffixes(block)[1]]), f"{folder}/equal")
+    marked = with_marks(marked, sure, ROUNDS + 1)
     number = F.lit(0).cast("long")
     names = ("n_bytes", "n_removed", "n_spans")
     schema = docs.select(F.col(id_col).alias("id"), *(number.alias(n) for n in names), F.lit(b"").alias("body")).schema
