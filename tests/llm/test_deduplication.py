@@ -132,9 +132,9 @@ def test_key_searches_grow_evenly():
     """Bytes sent for each of a block's keys, with some 64 for every run of keys that it sends."""
     for gigabytes in (1, 4, 5, 20, 60, 100, 300, 700, 1000):
         size = gigabytes << 30
-        search, keys = KeySearch.sized(size // 4), block_bytes(size) // 8
+        search, keys = KeySearch.paired(size // 4), block_bytes(size) // 8
         assert size // 4 >> search.slice_bits <= SLICE_KEYS and search.cell_bits == 64
-        assert search.width + 64 * min(1, (1 << search.slice_bits) / keys) < 12
+        assert search.width + 64 * min(1, (1 << search.slice_bits) / keys) < 13
 
 
 @pytest.mark.parametrize("bits", [8, 9, 12, 15])
@@ -153,6 +153,16 @@ def test_marks_find_their_keys(spark, monkeypatch, bits, width):
         assert (search.marked(0, keys, [m.asDict() for m in marks[i]]) == shared).all() and shared.sum() >= 100
 
 
+def test_equal_keys_need_equal_second_hashes(spark):
+    rows = blocks.text_blocks(spark.range(2).repartition(2).selectExpr("id", "'a' AS text"), "id", "text", f"{new_run_folder(spark, 'test')}/blocks")
+    keys = np.arange(10, dtype=np.uint64)
+    second = lambda block: keys + np.uint64(100) * (keys > 4) * np.uint64(block.number > 0)
+    search = KeySearch.paired(10)
+    marks = search.marks(rows, lambda block: [(keys, second(block))]).collect()
+    assert len(marks) == 2
+    assert all((search.marked(0, keys, [m.asDict() for m in r.marks]) == (keys <= 4)).all() for r in marks)
+
+
 def test_repeated_passages(docs, texts):
     words = [WORD.findall(t or "") for t in texts]
     seen = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))

@@ -26,6 +26,8 @@ BLOCK_BYTES, LARGEST_BLOCK = 1 << 21, 1 << 23
 #: Keys that a slice holds on average at most, and the bits that choose a slice at least.
 SLICE_KEYS, LEAST_SLICE_BITS = 1 << 22, 8
 
+#: Keys alone, or keys and a second hash of each.
+Keys = np.ndarray | tuple[np.ndarray, np.ndarray]
 #: For each part, keys and the number of the block (or line) that holds each: which keys are marked?
 Rule = Callable[[dict[int, tuple[np.ndarray, np.ndarray]]], dict[int, np.ndarray]]
 
@@ -140,7 +142,11 @@ def repeated(parts: dict[int, tuple[np.ndarray, np.ndarray]]) -> dict[int, np.nd
 
 @dataclass(frozen=True)
 class KeySearch:
-    """Compares the leading bits of 64-bit keys among blocks: ``slice_bits`` choose the task, ``width`` bytes are sent."""
+    """Compares the leading bits of 64-bit keys among blocks: ``slice_bits`` choose the task, ``width`` bytes are sent.
+
+    Keys can come with a second, independent hash each. Then that is sent whole, and two keys are
+    equal only if it agrees as well as the slice.
+    """
 
     slice_bits: int
     width: int
@@ -152,6 +158,11 @@ class KeySearch:
         exact = -(-(64 - bits) // 8)
         return cls(bits, exact if spare_bits is None else min(exact, max(1, -(-(keys.bit_length() + spare_bits - bits) // 8))))
 
+    @classmethod
+    def paired(cls, keys: int) -> KeySearch:
+        """For about ``keys`` keys with a second hash each."""
+        return cls(cls.sized(keys).slice_bits, 8)
+
     @property
     def cell_bits(self) -> int:
         return min(64, self.slice_bits + 8 * self.width)
@@ -163,14 +174,15 @@ class KeySearch:
     def _cuts(self, cells: np.ndarray) -> np.ndarray:
         return np.searchsorted(cells >> np.uint64(self.cell_bits - self.slice_bits), np.arange((1 << self.slice_bits) + 1, dtype=np.uint64))
 
-    def marks(self, blocks: DataFrame, keys_of: Callable[[TextBlock], list[np.ndarray]], rule: Rule = repeated) -> DataFrame:
+    def marks(self, blocks: DataFrame, keys_of: Callable[[TextBlock], list[Keys]], rule: Rule = repeated) -> DataFrame:
         """``block`` and ``marks`` for all blocks with a marked key; ``keys_of`` gives the keys of each part."""
 
         def send(block: TextBlock) -> Iterator[pa.RecordBatch]:
-            for part, keys in enumerate(keys_of(block)):
-                cells = np.unique(self.cells(keys))
+            for part, given in enumerate(keys_of(block)):
+                keys, second = given if isinstance(given, tuple) else (given, None)
+                cells, first = np.unique(self.cells(keys), return_index=True)
                 cuts = self._cuts(cells)
-                sent = cells.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.width]
+                sent = (cells if second is None else second[first]).astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.width]
                 full = np.flatnonzero(np.diff(cuts))
                 runs = [sent[cuts[s] : cuts[s + 1]].tobytes() for s in full]
                 yield pa.record_batch(

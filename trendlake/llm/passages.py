@@ -2,7 +2,7 @@
 
 Every partition of texts sketches how often each window of words occurs. The sketches are
 merged slice by slice; a merged count is never too small, so a window counted once is unique.
-Only windows that are estimated to repeat are then grouped by two hashes of 64 bits each.
+Only windows that are estimated to repeat are then grouped by their full hash and part of a second one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.blocks import KeySearch, TextBlock, covered, over_blocks, text_blocks, total_bytes, with_marks
+from trendlake.llm.blocks import Keys, KeySearch, TextBlock, covered, over_blocks, text_blocks, total_bytes, with_marks
 from trendlake.llm.hashing import byte_class, scramble, split_words, window_hashes
 from trendlake.llm.staging import written
 from trendlake.workspace import new_run_folder
@@ -52,23 +52,23 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     folder = new_run_folder(docs.sparkSession, "passages")
     blocks = text_blocks(docs, id_col, text_col, f"{folder}/blocks")
     size = total_bytes(blocks)
-    sketch, exact = KeySearch.sized(size // 6, SPARE_BITS), KeySearch.sized(size // 12)
+    sketch, exact = KeySearch.sized(size // 6, SPARE_BITS), KeySearch.paired(size // 12)
 
     def suspects(block: TextBlock, hashes: np.ndarray) -> np.ndarray:
         """Windows that every row of the merged sketch counts more than once."""
         rows = [sketch.marked(row, cells, block.marks[0], twice=True) for row, cells in enumerate(_cells(hashes))]
         return np.logical_and.reduce(rows)
 
-    def suspect_keys(block: TextBlock) -> list[np.ndarray]:
+    def suspect_keys(block: TextBlock) -> list[Keys]:
         *_, hashes, second = _windows(block, length, other=True)
         suspected = suspects(block, hashes)
-        return [hashes[suspected], second[suspected]]
+        return [(hashes[suspected], second[suspected])]
 
     def clean(block: TextBlock) -> Iterator[pa.RecordBatch]:
-        starts, ends, first, hashes, second = _windows(block, length, other=True)
+        starts, ends, first, hashes, _ = _windows(block, length)
         suspected = suspects(block, hashes)
-        again = np.logical_and(*(exact.marked(part, keys[suspected], block.marks[1], twice=True) for part, keys in enumerate((hashes, second))))
-        first = first[suspected]
+        first, hashes = first[suspected], hashes[suspected]
+        again = exact.marked(0, hashes, block.marks[1], twice=True)
         removed = covered(len(starts), first[again], length)
         owner = np.searchsorted(block.starts, starts, side="right") - 1
         words, gone = (np.bincount(x, minlength=len(block.ids)) for x in (owner, owner[removed]))

@@ -4,20 +4,21 @@ A difference cover holds so few residues that only every ninth suffix is a sampl
 two places of a text have a common distance to a sample of theirs. Samples are compared first.
 Where no sample near a place recurs, no long string that begins there can recur. The suffixes
 that are left are dealt into buckets by their leading bits, and one bucket is sorted at a time.
-Bounded suffixes are compared by a 64-bit hash of their bytes, and those found equal by a second one.
+Bounded suffixes are compared by a 64-bit hash of their bytes and the leading bits of a second one,
+as many as it takes to choose a bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.blocks import KeySearch, TextBlock, covered, over_blocks, text_blocks, total_bytes, with_marks
-from trendlake.llm.hashing import BYTE_VALUES, OTHER_VALUES, window_hashes
+from trendlake.llm.blocks import Keys, KeySearch, TextBlock, covered, over_blocks, text_blocks, total_bytes, with_marks
+from trendlake.llm.hashing import BYTE_VALUES, OTHER_VALUES, range_sums, scramble
 from trendlake.llm.staging import written
 from trendlake.workspace import new_run_folder
 
@@ -33,21 +34,24 @@ _SAMPLED = np.zeros(PERIOD, bool)
 _SAMPLED[list(COVER)] = True
 
 
-def _suffixes(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which places have ``length`` bytes left in their document, and the hash of these bytes."""
-    hashes = window_hashes(BYTE_VALUES[block.data], length)
+def _starts(block: TextBlock, length: int) -> np.ndarray:
+    """Which places have ``length`` bytes left in their document."""
     edges = np.zeros(len(block.data) + 2, np.int32)
     fits = block.sizes >= length
     np.add.at(edges, block.starts[fits], 1)
     np.add.at(edges, (block.starts + block.sizes - length + 1)[fits], -1)
-    return np.cumsum(edges)[: len(hashes)] > 0, hashes
+    return np.cumsum(edges)[: len(block.data)] > 0
 
 
-def _samples(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the cover's suffixes, and the hash of their first ``length`` bytes."""
-    inside, hashes = _suffixes(block, length)
-    at = np.flatnonzero(inside & np.resize(_SAMPLED, len(inside)))
-    return at, hashes[at]
+def _samples(block: TextBlock, length: int) -> np.ndarray:
+    """Places of the cover's suffixes that have ``length`` bytes left."""
+    return np.flatnonzero(_starts(block, length) & np.resize(_SAMPLED, len(block.data)))
+
+
+def _hashes(block: TextBlock, values: np.ndarray = BYTE_VALUES) -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function from places and a length to the hashes of the bytes there."""
+    sums = range_sums(values[block.data])
+    return lambda at, length: scramble(sums(at, length))
 
 
 def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
@@ -63,33 +67,26 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     folder = new_run_folder(docs.sparkSession, "strings")
     blocks = text_blocks(docs, id_col, text_col, f"{folder}/blocks")
     size = total_bytes(blocks)
-    samples, exact = KeySearch.sized(size * len(COVER) // PERIOD, SPARE_BITS), KeySearch.sized(size // 4)
+    samples, exact = KeySearch.sized(size * len(COVER) // PERIOD, SPARE_BITS), KeySearch.paired(size // 4)
 
     def open_suffixes(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Places and hashes of suffixes that begin within a period before a sample that recurs."""
-        at, keys = _samples(block, reach)
-        again = at[samples.marked(0, keys, block.marks[0], twice=True)]
+        at, hashes = _samples(block, reach), _hashes(block)
+        again = at[samples.marked(0, hashes(at, reach), block.marks[0], twice=True)]
         near = covered(len(block.data) + PERIOD, again, PERIOD)[PERIOD - 1 :]
-        inside, hashes = _suffixes(block, length)
-        at = np.flatnonzero(inside & near[: len(inside)])
-        return at, hashes[at]
+        at = np.flatnonzero(_starts(block, length) & near[: len(block.data)])
+        return at, hashes(at, length)
 
     def in_round(keys: np.ndarray, turn: int) -> np.ndarray:
         return keys % np.uint64(ROUNDS) == turn
 
-    def equal_suffixes(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        """Places of suffixes that a bucket holds twice, and the second hash of their bytes."""
+    def clean(block: TextBlock) -> Iterator[pa.RecordBatch]:
         at, keys = open_suffixes(block)
         again = np.zeros(len(keys), bool)
-        for turn, marks in enumerate(block.marks[1 : ROUNDS + 1]):
+        for turn, marks in enumerate(block.marks[1:]):
             own = in_round(keys, turn)
             again[own] = exact.marked(0, keys[own], marks, twice=True)
-        at = at[again]
-        return at, window_hashes(OTHER_VALUES[block.data], length)[at] if len(at) else keys[:0]
-
-    def clean(block: TextBlock) -> Iterator[pa.RecordBatch]:
-        at, keys = equal_suffixes(block)
-        removed = covered(len(block.data), at[exact.marked(0, keys, block.marks[-1], twice=True)], length)
+        removed = covered(len(block.data), at[again], length)
         ends = np.concatenate([[0], np.cumsum(removed)])
         gone = ends[block.starts + block.sizes] - ends[block.starts]
         begins = np.concatenate([[0], np.cumsum(removed & ~np.concatenate([[False], removed[:-1]]))])
@@ -97,18 +94,17 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         columns = [block.ids, *(pa.array(x.astype(np.int64)) for x in (block.sizes, gone, spans)), pa.array(block.texts(~removed), pa.binary())]
         yield pa.record_batch(columns, ["id", "n_bytes", "n_removed", "n_spans", "body"])
 
-    ranks = written(samples.marks(blocks, lambda block: [_samples(block, reach)[1]]), f"{folder}/samples")
+    ranks = written(samples.marks(blocks, lambda block: [_hashes(block)(_samples(block, reach), reach)]), f"{folder}/samples")
     ranked = marked = with_marks(blocks, ranks, 0)
     for turn in range(ROUNDS):
 
-        def bucket_keys(block: TextBlock, turn: int = turn) -> list[np.ndarray]:
-            keys = open_suffixes(block)[1]
-            return [keys[in_round(keys, turn)]]
+        def bucket_keys(block: TextBlock, turn: int = turn) -> list[Keys]:
+            at, keys = open_suffixes(block)
+            own = in_round(keys, turn)
+            return [(keys[own], _hashes(block, OTHER_VALUES)(at[own], length))]
 
         repeats = written(exact.marks(ranked, bucket_keys), f"{folder}/repeats-{turn}")
         marked = with_marks(marked, repeats, turn + 1)
-    sure = written(exact.marks(marked, lambda block: [equal_suffixes(block)[1]]), f"{folder}/equal")
-    marked = with_marks(marked, sure, ROUNDS + 1)
     number = F.lit(0).cast("long")
     names = ("n_bytes", "n_removed", "n_spans")
     schema = docs.select(F.col(id_col).alias("id"), *(number.alias(n) for n in names), F.lit(b"").alias("body")).schema
