@@ -184,7 +184,10 @@ def distance(a: list[str], b: list[str]) -> int:
     return row[-1]
 
 
-def test_near_lines(spark):
+@pytest.mark.parametrize("group", [lines.GROUP, 3])
+def test_near_lines(spark, monkeypatch, group):
+    """Also when the lines that share a key are compared in several groups."""
+    monkeypatch.setattr(lines, "GROUP", group)
     base = [f"w{i} and some more words for line {i} here" for i in range(12)]
     given = [
         None, "", "\n\n", base[0] + "\n" + base[1], base[1].replace("more", "fewer"), base[2] + " now\n\n" + base[2], "short line here",
@@ -206,26 +209,47 @@ def test_near_lines(spark):
     assert {r.id: (r.n_lines, r.n_removed, r.text) for r in lines.drop_near_lines(rows).collect()} == expected
 
 
+def edited(rng: np.random.Generator, line: list[str], edits: int, kinds: list[int]) -> list[str]:
+    line = list(line)
+    for n in range(edits):
+        at, kind = int(rng.integers(0, len(line))), int(rng.choice(kinds))
+        line[at : at + (kind != 0)] = [f"new{n}"] if kind != 2 else []
+        line = line or ["left"]
+    return line
+
+
 def test_near_lines_allow_more_edits_in_longer_lines(spark):
-    """Lines of 4 to 300 words with edits around the bound, at any place."""
+    """Lines of 4 to 300 words with edits around the bound, at any place.
+
+    All near lines of up to 19 words are found, and no line goes that is not near an earlier one.
+    """
     rng = np.random.default_rng(11)
     given: list[list[str]] = []
-    for size in [4, 5, 9, 10, 14, 20, 31, 32, 40, 63, 64, 100, 130, 300]:
+    for size in [4, 5, 8, 9, 10, 12, 14, 15, 17, 19, 20, 31, 32, 40, 63, 64, 100, 130, 300]:
         base = [f"w{x}" for x in rng.zipf(1.3, size) % 5000]
         given.append(base)
         for edits in {1, size // 5 - 1, size // 5, size // 5 + 1, size // 4} - {-1, 0}:
-            for kinds in ([0], [1], [2], [0, 1, 2]):
-                line = list(base)
-                for n in range(edits):
-                    at, kind = int(rng.integers(0, len(line))), int(rng.choice(kinds))
-                    line[at : at + (kind != 0)] = [f"new{n}"] if kind != 2 else []
-                    line = line or ["left"]
-                given.append(line)
+            given += [edited(rng, base, edits, kinds) for kinds in ([0], [1], [2], [0, 1, 2])]
     order = rng.permutation(len(given)).tolist()
     given = [given[i] for i in order]
     rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(given)], "doc_id long, text string").repartition(4)
-    expected = {i for i, w in enumerate(given) if any(distance(o, w) <= max(len(o), len(w)) // 5 for o in given[:i])}
-    assert {r.id for r in lines.drop_near_lines(rows).collect() if r.n_removed} == expected
+    near = {i: [o for o in given[:i] if distance(o, w) <= max(len(o), len(w)) // 5] for i, w in enumerate(given)}
+    found = {r.id for r in lines.drop_near_lines(rows).collect() if r.n_removed}
+    assert found <= {i for i, others in near.items() if others}
+    assert found >= {i for i, others in near.items() if any(max(len(o), len(given[i])) < 20 for o in others)}
+
+
+def test_most_long_near_lines_are_found(spark):
+    """Copies with as many edits as the bound allows; with half as many, hardly any is missed."""
+    rng = np.random.default_rng(12)
+    sizes = np.repeat([20, 24, 29, 35, 45, 60, 79, 85, 120, 250], 60)
+    bases = [[f"w{x}" for x in rng.zipf(1.3, size) % 5000 + 10_000 * (i % 7)] for i, size in enumerate(sizes)]
+    for share, least in ((5, 0.97), (10, 0.99)):
+        copies = [edited(rng, base, len(base) // share, [0, 1, 2]) for base in bases]
+        rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(bases + copies)], "doc_id long, text string")
+        found = np.array([r.n_removed for r in lines.drop_near_lines(rows).orderBy("id").collect()])[len(bases) :]
+        by_size = found.reshape(-1, 60).mean(axis=1)
+        assert found.mean() >= least and by_size.min() >= 0.9, by_size
 
 
 @pytest.mark.parametrize(

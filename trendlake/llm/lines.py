@@ -1,10 +1,16 @@
-"""Near-duplicate lines: candidates by pairs of rare words, then the edit distance.
-
-Lines within ``k`` word edits share all but ``k`` of their words. With each line's words in one
-common order, rare ones first, its first ``k + c + 1`` words hold ``c + 1`` shared ones, and two
-of these fall into the same of ``c`` classes. So near lines have a pair of rare words in common,
-wherever these stand. Lines with a common pair are compared by length and by a bit sketch of
-their words, and the edit distance of what is left decides.
+"""Near-duplicate lines: a join of texts with one word left out, then the edit distance.
+
+Two texts within one word edit of each other become equal when the right word is left out of
+each. Longer lines may differ by more edits, but then some part of them holds at most one. So
+every line sends, for each of its parts, one hashed key per word left out, and lines that share
+a key are compared by length and by a bit sketch of their words; the edit distance of what is
+left decides. Which parts a line has depends on its length:
+
+* With room for one edit, the whole line is its only part.
+* With room for two or three, the parts are its first and its last words. No near line is missed.
+* With room for more, the line is also cut after certain words, wherever these stand. About one
+  near line in a hundred is missed: one that differs in every part by more than a word, or in the
+  words it is cut after.
 """
 
 from __future__ import annotations
@@ -25,11 +31,13 @@ from trendlake.workspace import new_run_folder
 WORD_BYTES = ~byte_class(b" \t\n\x0b\x0c\r")
 #: One edit for every five words leaves a similarity of 0.8.
 WORDS_PER_EDIT = 5
-#: Lines of fewer words have one class; every doubling from here on doubles the classes.
-ONE_CLASS = 32
+#: Lines with room for so many edits are cut into parts; from the second number on, these are many.
+CUT, MANY = 4, 16
+#: The words of a part, about, and of the first and the last part of such a line.
+PART, END = 4, 6
 SPARE_BITS = 3
-#: Word counts are kept for so many groups of words, from about so many blocks.
-COUNTED, COUNTED_BLOCKS = 1 << 18, 64
+#: Lines that share a key are compared in groups of about so many.
+GROUP = 1 << 16
 #: Earlier lines compared with a line at a time.
 STEP = 4096
 
@@ -41,11 +49,6 @@ def earlier_line(parts: Parts) -> dict[int, np.ndarray]:
     return {part: held_earlier(*held) for part, held in parts.items()}
 
 
-def classes(sizes: np.ndarray) -> np.ndarray:
-    """The number of word classes for lines of so many words, a power of two."""
-    return 1 << np.maximum(0, np.frexp(sizes / ONE_CLASS)[1]).astype(np.int64)
-
-
 class Lines:
     """The lines of a block, numbered in order, with their words' hashes."""
 
@@ -58,38 +61,58 @@ class Lines:
         self.sizes = np.diff(np.append(self.first, len(self.words)))
         # Prefix sums of word hashes times powers; a line's own power is divided out.
         powers, back = window_powers(len(self.words) + 1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.words * powers[: len(self.words)])])
-        total = sums[self.first + self.sizes] - sums[self.first]
-        self.whole = scramble(total * back[self.first] + self.sizes.astype(np.uint64))
+        self.back, self.sums = back, np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.words * powers[: len(self.words)])])
+        self.whole = scramble(self.range_sums(self.first, self.first + self.sizes) + self.sizes.astype(np.uint64))
+
+    def range_sums(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of ranges of words, wherever these stand."""
+        return (self.sums[ends] - self.sums[starts]) * self.back[starts]
 
-    def rare_pairs(self, lines: np.ndarray, commonness: np.ndarray, per_edit: int) -> tuple[np.ndarray, np.ndarray]:
-        """Line and key of each pair of rare words that a near copy of one of ``lines`` may share."""
+    def cut(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Line, start and end of the parts of ``lines`` that have at least ``PART`` words; one word in ``PART`` ends a part."""
         sizes = self.sizes[lines]
         line = np.repeat(np.arange(len(lines)), sizes)
-        place = np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        words = self.words[self.first[lines][line] + place]
-        order = np.lexsort(((commonness[words % np.uint64(COUNTED)].astype(np.uint64) << np.uint64(56)) | (words >> np.uint64(8)), line))
-        words = words[order]
-        # A word's second occurrence in a line is another word than its first.
-        new = np.ones(len(words), bool)
-        new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-        nth = np.arange(len(words)) - np.flatnonzero(new)[np.cumsum(new) - 1]
-        # The longest near copy may have more classes.
-        rare = place < (sizes // per_edit + classes(sizes * per_edit // (per_edit - 1)) + 1)[line]
-        line, words = line[rare], scramble(words[rare] + nth[rare].astype(np.uint64))
-        group = words & (classes(sizes) - 1).astype(np.uint64)[line]
-        order = np.lexsort((group, line))
-        line, words, group = line[order], words[order], group[order]
-        owners, keys = [line[:0]], [words[:0]]
-        left = np.arange(len(line))
-        for apart in range(1, len(line)):
-            left = left[left + apart < len(line)]
-            left = left[(line[left] == line[left + apart]) & (group[left] == group[left + apart])]
-            if not len(left):
-                break
-            owners.append(line[left])
-            keys.append(scramble(words[left] + words[left + apart]))
-        return lines[np.concatenate(owners)], np.concatenate(keys)
+        word = np.arange(len(line)) + np.repeat(self.first[lines] - np.cumsum(sizes) + sizes, sizes)
+        last = scramble(self.words[word]) % np.uint64(PART) == 0
+        last[np.cumsum(sizes) - 1] = True
+        ends = np.flatnonzero(last)
+        starts = np.concatenate([[0], ends + 1])[:-1]
+        long = ends - starts + 1 >= PART
+        starts, ends = starts[long], ends[long]
+        return lines[line[starts]], word[starts], word[ends] + 1
+
+    def variants(self, lines: np.ndarray, per_edit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Line and key of each part of ``lines``, whole and with any one word left out."""
+        owners, keys = [lines[:0]], [self.words[:0]]
+
+        def add(line: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: int, share: int = 1) -> None:
+            sizes = ends - starts
+            part = np.repeat(np.arange(len(line)), sizes)
+            out = np.arange(len(part)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            before = (self.sums[out] - self.sums[starts][part]) * self.back[starts][part]
+            after = (self.sums[ends][part] - self.sums[out + 1]) * self.back[starts + 1][part]
+            key = scramble(np.concatenate([before + after, self.range_sums(starts, ends)]) + np.uint64(kind))
+            owner = np.concatenate([line[part], line])
+            some = key % np.uint64(share) == 0
+            owners.append(owner[some])
+            keys.append(key[some])
+
+        def sized(edits: int, more: int | None) -> np.ndarray:
+            """Lines that belong to a pair whose longer line has room for ``edits`` up to ``more`` edits."""
+            sizes, low = self.sizes[lines], edits * per_edit
+            return lines[(sizes >= low - edits) & (True if more is None else sizes < more * per_edit)]
+
+        whole = sized(1, 2)
+        add(whole, self.first[whole], self.first[whole] + self.sizes[whole], 1)
+        for edits, more, words in ((2, 3, per_edit), (3, CUT, 3 * per_edit // 2), (CUT, None, END)):
+            both = sized(edits, more)
+            start, end = self.first[both], self.first[both] + self.sizes[both]
+            add(both, start, start + words, 2 * edits)
+            add(both, end - words, end, 2 * edits + 1)
+        add(*self.cut(sized(CUT, MANY)), 10)
+        # Lines with many parts have keys to spare.
+        add(*self.cut(sized(MANY, None)), 11, share=2)
+        return np.concatenate(owners), np.concatenate(keys)
 
     def sketches(self, lines: np.ndarray) -> np.ndarray:
         """Two times 64 bits per line (with words): is the number of its words in each of 128 groups odd?"""
@@ -220,19 +243,14 @@ def verified(pairs: DataFrame, blocks: DataFrame, per_edit: int) -> DataFrame:
     return pairs.join(held, "line").join(other, "earlier").select("line", "words", "others").mapInArrow(near, "line long").distinct()
 
 
-def word_commonness(blocks: DataFrame) -> np.ndarray:
-    """How common words are, on a scale of powers of two, by the last bits of their hashes; from some of the blocks."""
-
-    def count(block: TextBlock) -> Iterator[pa.RecordBatch]:
-        cells, counts = np.unique(Lines(block).words % np.uint64(COUNTED), return_counts=True)
-        yield pa.record_batch([pa.array(cells.astype(np.int64)), pa.array(counts)], ["cell", "n"])
-
-    share = max(1, blocks.count() // COUNTED_BLOCKS)
-    some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(share)) == 0)
-    counted = over_blocks(some, count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(COUNTED, np.uint8)
-    out[counted["cell"].to_numpy(np.int64)] = np.log2(counted["n"].to_numpy(np.float64)) + 1
-    return out
+def in_groups(entries: DataFrame, folder: str) -> DataFrame:
+    """``entries`` with the lines of a very common key dealt out to several keys, so that any two still meet under one."""
+    chunks = F.ceil(F.col("n") / GROUP).cast("int")
+    common = written(entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > GROUP).select("key", chunks.alias("chunks")), folder)
+    own = F.pmod(F.xxhash64("line"), F.col("chunks")).cast("int")
+    keys = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
+    dealt = F.explode(F.when(F.col("chunks").isNull(), F.array("key")).otherwise(keys))
+    return entries.join(common, "key", "left").select(dealt.alias("key"), *(c for c in entries.columns if c != "key"))
 
 
 def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_edit: int = WORDS_PER_EDIT) -> DataFrame:
@@ -241,7 +259,8 @@ def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     An edit inserts, deletes or replaces one word; the longer of two lines allows one edit for
     every ``words_per_edit`` (at least three) of its words. Lines are compared without regard to
     white space. Earlier means a smaller id, then a place further up; whether the earlier line is
-    itself removed does not matter. Blank lines stay. One row per document: ``id``, ``n_lines``,
+    itself removed does not matter. Of the lines with room for four edits or more, about one in a
+    hundred of those that use them all stays; all other near lines are found. Blank lines stay. One row per document: ``id``, ``n_lines``,
     ``n_removed`` and ``text``. Null texts count as empty.
     """
     if words_per_edit < 3:
@@ -253,7 +272,6 @@ def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     blocks = text_blocks(ordered, id_col, text_col, f"{folder}/blocks", text_bytes(docs, text_col))
     size = total_bytes(blocks)
     exact, rough = KeySearch.sized(size // 64), KeySearch.sized(size // 8, SPARE_BITS)
-    common = spark.sparkContext.broadcast(word_commonness(blocks))
 
     def distinct(block: TextBlock) -> tuple[Lines, np.ndarray]:
         """The block's lines, and which of them have words and no equal line before them."""
@@ -262,12 +280,12 @@ def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         again = exact.marked(0, lines.whole, block.marks[0]) | held_earlier(lines.whole, number)
         return lines, np.flatnonzero(~again & (lines.sizes > 0))
 
-    def pairs(block: TextBlock) -> tuple[Lines, np.ndarray, np.ndarray]:
+    def variants(block: TextBlock) -> tuple[Lines, np.ndarray, np.ndarray]:
         lines, fresh = distinct(block)
-        return lines, *lines.rare_pairs(fresh[lines.sizes[fresh] >= words_per_edit - 1], common.value, words_per_edit)
+        return lines, *lines.variants(fresh, words_per_edit)
 
-    def shared_pairs(block: TextBlock) -> Iterator[pa.RecordBatch]:
-        lines, line, keys = pairs(block)
+    def shared_variants(block: TextBlock) -> Iterator[pa.RecordBatch]:
+        lines, line, keys = variants(block)
         shared = rough.marked(0, keys, block.marks[1], twice=True)
         line, keys = line[shared], keys[shared]
         columns = [keys.view(np.int64), line_number(block.number, line), lines.sizes[line], *lines.sketches(line).view(np.int64).T]
@@ -287,8 +305,9 @@ def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     equal = written(exact.marks(blocks, lambda block: [Lines(block).whole], earlier_line), f"{folder}/equal")
     marked = with_marks(blocks, equal, 0)
-    shared = written(rough.marks(marked, lambda block: [pairs(block)[2]]), f"{folder}/shared")
-    entries = over_blocks(with_marks(marked, shared, 1), shared_pairs, "key long, line long, size long, low long, high long")
+    shared = written(rough.marks(marked, lambda block: [variants(block)[2]]), f"{folder}/shared")
+    shared = over_blocks(with_marks(marked, shared, 1), shared_variants, "key long, line long, size long, low long, high long")
+    entries = in_groups(written(shared, f"{folder}/entries"), f"{folder}/common")
     first = written(candidates(entries.withColumn("open", F.lit(1).cast("long")), words_per_edit, False), f"{folder}/first")
     near = written(verified(first, blocks, words_per_edit), f"{folder}/near")
     # Where the first candidates were too far away, another one may be near.
