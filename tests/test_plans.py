@@ -46,6 +46,12 @@ def test_track_list_terms_are_broadcast(spark, folder):
     assert "Python" not in _plan(df)
 
 
+def test_each_line_moves_once_when_track_lists_match_it(spark, folder):
+    plan = bronze_jobs.filter_keywords(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("value#" in line for line in grouped)
+
+
 def test_no_python_in_refining(spark, folder):
     assert "Python" not in _plan(bronze_jobs.backfill_silver_dates(spark, folder))
 

@@ -78,9 +78,10 @@ def keyword_hits(
 
 def filter_keywords(bronze: DataFrame, track_lists: DataFrame) -> DataFrame:
     """(list_id, value) for every bronze row a list matches; repeated rows repeat."""
-    posts = keyed_posts(keyed_lines(bronze), carry=["value"])
-    # The raw lines ride along with the matched words, so unmatched lines never move.
-    return keyword_hits(posts, track_lists, carry=["value"]).select("list_id", "value")
+    lines = keyed_lines(bronze)
+    hits = keyword_hits(keyed_posts(lines), track_lists)
+    # Hits are two numbers each, so every raw line moves once, however many terms and lists match it.
+    return lines.select("row_key", "value").join(hits.hint("shuffle_hash"), "row_key").select("list_id", "value")
 
 
 def list_overlap(bronze: DataFrame, track_lists: DataFrame) -> DataFrame:
