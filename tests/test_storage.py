@@ -21,6 +21,7 @@ from trendlake.sources.lake import (
     gold_sink,
     land_bronze,
     overwrite_silver_dates,
+    read_bare_bronze,
     read_bronze,
     read_bronze_date,
     read_gold,
@@ -128,6 +129,35 @@ def test_many_small_batches_and_one_hot_batch_have_several_writers(spark, scratc
     assert len(glob.glob(f"{_local(scratch)}/small/*/*/*.json")) == 200
 
 
+def test_a_batch_that_many_tasks_read_is_one_file(spark, scratch):
+    date = F.lit("2026-05-05").cast("date").alias("ingest_date")
+    key, value = (F.col("id") % 20).cast("string").alias("batch_key"), F.col("id").cast("string").alias("value")
+    rows = spark.range(0, 400, 1, 8).select(value, date, key)
+    land_bronze(rows, f"{scratch}/landed")
+    rows.select("value", "batch_key").write.parquet(f"{scratch}/feed")
+    stream = spark.readStream.schema("value string, batch_key string").parquet(f"{scratch}/feed").select("value", date, "batch_key")
+    bronze_sink(stream, f"{scratch}/streamed", f"{scratch}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    for root in ("landed", "streamed"):
+        assert len(glob.glob(f"{_local(scratch)}/{root}/*/*/*.json")) == 20
+        assert sorted(int(r.value) for r in read_bronze(spark, f"{scratch}/{root}").collect()) == list(range(400))
+
+
+def test_listing_a_lake_takes_few_tasks(spark, scratch):
+    rows = [(f"v{i}", D(2026, 5, 5), str(i)) for i in range(60)]
+    land_bronze(spark.createDataFrame(rows, "value string, ingest_date date, batch_key string"), f"{scratch}/bronze")
+    context = spark.sparkContext
+    for read in (read_bronze, read_bare_bronze, lambda spark, root: read_bronze_date(spark, root, "2026-05-05")):
+        group = f"listing {read}"
+        context.setJobGroup(group, "")
+        try:
+            read(spark, f"{scratch}/bronze")
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        stages = [s for job in context.statusTracker().getJobIdsForGroup(group) for s in context.statusTracker().getJobInfo(job).stageIds]
+        tasks = [context.statusTracker().getStageInfo(s).numTasks for s in stages]
+        assert tasks and max(tasks) <= 4 * context.defaultParallelism
+
+
 def test_streams_read_every_row_once_after_compaction(spark, scratch):
     """On a lake that a streaming sink landed."""
     lines = [f"line {i}" for i in range(2000)]
