@@ -221,7 +221,7 @@ def edited(rng: np.random.Generator, line: list[str], edits: int, kinds: list[in
 def test_near_lines_allow_more_edits_in_longer_lines(spark):
     """Lines of 4 to 300 words with edits around the bound, at any place.
 
-    All near lines of up to 19 words are found, and no line goes that is not near an earlier one.
+    All near lines are found, and no line goes that is not near an earlier one.
     """
     rng = np.random.default_rng(11)
     given: list[list[str]] = []
@@ -235,8 +235,7 @@ def test_near_lines_allow_more_edits_in_longer_lines(spark):
     rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(given)], "doc_id long, text string").repartition(4)
     near = {i: [o for o in given[:i] if distance(o, w) <= max(len(o), len(w)) // 5] for i, w in enumerate(given)}
     found = {r.id for r in lines.drop_near_lines(rows).collect() if r.n_removed}
-    assert found <= {i for i, others in near.items() if others}
-    assert found >= {i for i, others in near.items() if any(max(len(o), len(given[i])) < 20 for o in others)}
+    assert found == {i for i, others in near.items() if others}
 
 
 def test_most_long_near_lines_are_found(spark):
@@ -252,6 +251,22 @@ def test_most_long_near_lines_are_found(spark):
         assert found.mean() >= least and by_size.min() >= 0.9, by_size
 
 
+@pytest.mark.parametrize("per_edit", [3, 5, 8])
+def test_long_near_lines_with_edits_all_over_are_found(spark, per_edit):
+    """As many edits as the bound allows, spread so evenly that hardly any words in a row stay."""
+    rng = np.random.default_rng(13)
+    bases = [[f"w{x}" for x in rng.zipf(1.3, size) % 5000] for size in range(4 * per_edit, 40 * per_edit)]
+    copies = []
+    for i, base in enumerate(bases):
+        line, kind = list(base), i % 3
+        for at in reversed(range(i // 3 % per_edit, len(base) // per_edit * per_edit, per_edit)):
+            line[at : at + (kind != 0)] = [f"new{at}"] if kind != 2 else []
+        copies.append(line)
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(bases + copies)], "doc_id long, text string")
+    left = {r.id for r in lines.drop_near_lines(rows, words_per_edit=per_edit).collect() if not r.n_removed}
+    assert {i for i in left if i >= len(bases)} == set()
+
+
 @pytest.mark.parametrize(
     "operator",
     [exact.exact_groups, exact.drop_exact_copies, simhash.near_duplicate_groups, simhash.drop_near_copies,
