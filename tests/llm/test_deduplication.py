@@ -274,3 +274,14 @@ def test_long_near_lines_with_edits_all_over_are_found(spark, per_edit):
 )
 def test_empty_table(no_docs, operator):
     assert operator(no_docs).collect() == []
+
+
+def test_joins_leave_blocks_in_buckets_in_place(spark):
+    """Only the marks are moved, however large they are."""
+    docs = spark.range(20).repartition(3).selectExpr("id", "'some text' AS text")
+    stored = blocks.text_blocks(docs, "id", "text", f"{new_run_folder(spark, 'test')}/blocks", in_buckets=True)
+    marks = stored.select("block", "sizes").withColumnRenamed("sizes", "marks").repartition(5).hint("merge")
+    joined = blocks.with_marks(stored, marks, 0)
+    assert joined.count() == 3
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
