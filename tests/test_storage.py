@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trendlake.operators.bronze import classify_lines
 from trendlake.operators.trends import nest_window
+from trendlake.plans import stream_jobs
 from trendlake.plans.bronze_jobs import write_quarantine
 from trendlake.schemas import SILVER
 from trendlake.sources import compaction
@@ -30,6 +31,8 @@ from trendlake.sources.lake import (
     write_gold,
 )
 from trendlake.sources.layout import bronze_layout
+from trendlake.streaming.jobs import run_to_end
+from trendlake.workspace import LakeLayout
 
 D = dt.date
 T = dt.datetime
@@ -158,6 +161,24 @@ def test_listing_a_lake_takes_few_tasks(spark, scratch):
         assert tasks and max(tasks) <= 4 * context.defaultParallelism
 
 
+def test_refining_a_lake_lists_it_with_few_tasks(spark, scratch, monkeypatch):
+    lake, context, groups = LakeLayout(scratch), spark.sparkContext, ["defining the stream"]
+    rows = [(f"v{i}", D(2026, 5, 5), str(i)) for i in range(60)]
+    land_bronze(spark.createDataFrame(rows, "value string, ingest_date date, batch_key string"), lake.bronze)
+    monkeypatch.setattr(stream_jobs, "run_to_end", lambda query: groups.append(str(query.runId)) or run_to_end(query))
+    context.setJobGroup(groups[0], "")
+    try:
+        bronze = stream_bronze(spark, lake.bronze)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stream_jobs.refine_to_lake(spark, bronze, lake)
+    assert read_silver(spark, lake.silver).count() == 60
+    for group in groups:  # a stream's jobs are grouped by its run
+        stages = [s for job in context.statusTracker().getJobIdsForGroup(group) for s in context.statusTracker().getJobInfo(job).stageIds]
+        tasks = [info.numTasks for info in map(context.statusTracker().getStageInfo, stages) if info]
+        assert tasks and max(tasks) <= 4 * context.defaultParallelism
+
+
 def test_streams_read_every_row_once_after_compaction(spark, scratch):
     """On a lake that a streaming sink landed."""
     lines = [f"line {i}" for i in range(2000)]
