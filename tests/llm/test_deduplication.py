@@ -1,6 +1,7 @@
 """Deduplication operators against brute force on small, odd inputs."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -285,3 +286,17 @@ def test_joins_leave_blocks_in_buckets_in_place(spark):
     assert joined.count() == 3
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_many_lines_with_a_common_key_take_little_memory():
+    """Copies of one line but for its number, so any two may be near."""
+    rows = np.ones((lines.SKETCH + 6, 4000), np.int64)
+    rows[1], rows[3] = np.arange(4000), 10
+    tracemalloc.start()
+    try:
+        found = list(lines.earlier_candidates(rows, lines.WORDS_PER_EDIT, every=False))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert {pair[1, 0] for pair in found} == set(range(1, 4000))
+    assert peak < 10_000_000
