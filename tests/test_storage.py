@@ -193,6 +193,19 @@ def test_streams_read_every_row_once_after_compaction(spark, scratch):
     assert sorted(r.value for r in spark.table("after_compaction").collect()) == sorted(lines)
 
 
+def test_bronze_has_no_checksum_files(spark, scratch):
+    """Each would cost several processes per batch; the session's own files keep theirs."""
+    rows = spark.range(20).selectExpr("string(id) as value", "date'2026-05-04' as ingest_date", "string(id) as batch_key")
+    land_bronze(rows, f"{scratch}/landed")
+    rows.write.parquet(f"{scratch}/rows")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/rows")
+    bronze_sink(stream, f"{scratch}/streamed", f"{scratch}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    for lake in ("landed", "streamed"):
+        assert len(glob.glob(f"{_local(scratch)}/{lake}/*/*/*.json")) == read_bronze(spark, f"{scratch}/{lake}").count() == 20
+        assert not glob.glob(f"{_local(scratch)}/{lake}/*/*/.*.crc")
+    assert glob.glob(f"{_local(scratch)}/rows/.*.crc")
+
+
 def test_a_large_gold_trigger_has_several_writers(spark, scratch):
     spark.range(3000).write.parquet(f"{scratch}/numbers")
     window = "named_struct('start', timestamp_seconds(id * 300), 'end', timestamp_seconds(id * 300 + 300)) as window"
