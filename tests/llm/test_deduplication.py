@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -300,3 +301,28 @@ def test_many_lines_with_a_common_key_take_little_memory():
         tracemalloc.stop()
     assert {pair[1, 0] for pair in found} == set(range(1, 4000))
     assert peak < 10_000_000
+
+
+@pytest.mark.parametrize("every", [False, True])
+def test_lines_with_a_common_key_are_compared_together(monkeypatch, every):
+    """Numpy works on many pairs at a time, and finds what a comparison pair by pair finds."""
+    n, rng, calls = 700, np.random.default_rng(5), []
+    rows = np.zeros((lines.SKETCH + 6, n), np.int64)
+    rows[1], rows[2], rows[3] = np.arange(n) * 3, rng.integers(0, 4, n) > 0, rng.integers(10, 60, n)
+    compare = lines.may_be_near
+    pairs = [(a, b) for b in range(1, n) if rows[2, b] for a in range(b)]
+    near = compare(rows[3:], *np.array(pairs).T, lines.WORDS_PER_EDIT)
+    expected = {}
+    for a, b in np.array(pairs)[near].tolist():
+        expected.setdefault(3 * b, []).append(3 * a)
+    monkeypatch.setattr(lines, "may_be_near", lambda *args: calls.append(1) or compare(*args))
+    found = {int(pair[1, 0]): pair[2].tolist() for pair in lines.earlier_candidates(rows, lines.WORDS_PER_EDIT, every)}
+    assert found.keys() == expected.keys() and len(calls) < n / 10
+    assert all(found[line] == earlier if every else found[line][:2] == earlier[:2] for line, earlier in expected.items())
+
+
+def test_single_lines_of_a_block_have_the_same_words():
+    text = "one two\n\n  three\tfour five \nsix\nseven eight".encode()
+    block = blocks.TextBlock(0, pa.array([1]), np.array([len(text)]), np.frombuffer(text, np.uint8), [])
+    whole, some = lines.Lines(block), lines.Lines(lines.only_lines(block, np.array([4, 0, 2])))
+    assert some.whole.tolist() == whole.whole[[4, 0, 2]].tolist() and some.sizes.tolist() == [2, 2, 3]
